@@ -5,7 +5,8 @@ is ``visit_hour`` as an integer 0-23; its store is ``store_code`` trimmed and up
 weekday comes from the date, never from ``week_name``. Rows with an unreadable date or hour, or a
 null or negative count, are ignored. Per (store, gate, date, hour) only the row with the latest
 ``received_at`` counts, ties going to the larger count and then the smaller ``source_file``, so
-copies count once and a resend replaces the earlier count.
+copies count once and a resend replaces the earlier count. Rows still tied are ordered by their
+remaining columns (nulls first), so the choice is repeatable.
 
 The winner per gate-hour is chosen with a ``min`` over a packed struct, an aggregate whose map-side
 step collapses copies before the exchange; a group of copies never lands whole in one task.
@@ -55,7 +56,9 @@ WITH parsed AS (
   FROM visit_hours
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY s, gate_id, d, h
-                               ORDER BY received_at DESC, visit_count DESC, source_file ASC) AS rn
+                               ORDER BY received_at DESC, visit_count DESC, source_file ASC,
+                                        visit_date NULLS FIRST, week_name NULLS FIRST,
+                                        visit_hour NULLS FIRST, store_code NULLS FIRST) AS rn
   FROM parsed WHERE d IS NOT NULL AND h IS NOT NULL AND visit_count >= 0
 ), clean AS (
   SELECT s AS store, gate_id, d AS visit_date, h AS hour, dayname(d) AS weekday, visit_count,
@@ -136,8 +139,10 @@ def visit_quarantine(visit_hours: DataFrame) -> DataFrame:
     )
     usable = parsed.where(_usable(parsed))
     groups = usable.groupBy(*GATE_HOUR, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    winners = _winners(parsed)
-    matched = groups.join(winners, GATE_HOUR)
+    winners = _winners(parsed).select(*[F.col(k).alias(f"k_{k}") for k in GATE_HOUR], "w")
+    # Null-safe on the key, so rows with a missing gate still meet their winner.
+    on = [groups[k].eqNullSafe(winners[f"k_{k}"]) for k in GATE_HOUR]
+    matched = groups.join(winners, on)
     is_winner = F.lit(True)
     for c in RAW_COLUMNS:
         is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"w.{c}"))
@@ -152,25 +157,23 @@ def visit_quarantine(visit_hours: DataFrame) -> DataFrame:
     return bad.unionByName(repeated)
 
 
-VISIT_QUARANTINE_SQL = (
-    CLEAN_VISITS_CTE.replace(
-        "FROM parsed WHERE d IS NOT NULL AND h IS NOT NULL AND visit_count >= 0", "FROM parsed"
-    )
-    + """
-SELECT visit_date, week_name, visit_hour, visit_count, store_code, gate_id, source_file, received_at,
-  CASE WHEN d IS NULL THEN 'bad_date' WHEN h IS NULL THEN 'bad_hour'
-       WHEN visit_count IS NULL OR visit_count < 0 THEN 'bad_count'
-       WHEN rn > 1 AND EXISTS (
-         SELECT 1 FROM ranked w WHERE w.rn = 1 AND w.s = r.s AND w.gate_id = r.gate_id AND w.d = r.d AND w.h = r.h
-           AND w.visit_date IS NOT DISTINCT FROM r.visit_date AND w.week_name IS NOT DISTINCT FROM r.week_name
-           AND w.visit_hour IS NOT DISTINCT FROM r.visit_hour AND w.visit_count IS NOT DISTINCT FROM r.visit_count
-           AND w.store_code IS NOT DISTINCT FROM r.store_code AND w.source_file IS NOT DISTINCT FROM r.source_file
-           AND w.received_at IS NOT DISTINCT FROM r.received_at) THEN 'duplicate'
-       ELSE 'superseded' END AS reason
-FROM ranked r
-WHERE d IS NULL OR h IS NULL OR visit_count IS NULL OR visit_count < 0 OR rn > 1
-"""
+VISIT_QUARANTINE_SQL = CLEAN_VISITS_CTE + """
+, bad AS (
+  SELECT visit_date, week_name, visit_hour, visit_count, store_code, gate_id, source_file, received_at,
+         CASE WHEN d IS NULL THEN 'bad_date' WHEN h IS NULL THEN 'bad_hour' ELSE 'bad_count' END AS reason
+  FROM parsed WHERE d IS NULL OR h IS NULL OR visit_count IS NULL OR visit_count < 0
+), later AS (
+  SELECT r.visit_date, r.week_name, r.visit_hour, r.visit_count, r.store_code, r.gate_id, r.source_file,
+         r.received_at,
+         CASE WHEN w.visit_date IS NOT DISTINCT FROM r.visit_date AND w.week_name IS NOT DISTINCT FROM r.week_name
+               AND w.visit_hour IS NOT DISTINCT FROM r.visit_hour AND w.visit_count IS NOT DISTINCT FROM r.visit_count
+               AND w.store_code IS NOT DISTINCT FROM r.store_code AND w.source_file IS NOT DISTINCT FROM r.source_file
+               AND w.received_at IS NOT DISTINCT FROM r.received_at THEN 'duplicate' ELSE 'superseded' END AS reason
+  FROM ranked r JOIN ranked w
+    ON w.rn = 1 AND w.s = r.s AND w.gate_id IS NOT DISTINCT FROM r.gate_id AND w.d = r.d AND w.h = r.h
+  WHERE r.rn > 1
 )
+SELECT * FROM bad UNION ALL SELECT * FROM later"""
 
 
 def hourly_visits(clean: DataFrame) -> DataFrame:

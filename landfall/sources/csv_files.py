@@ -34,8 +34,9 @@ def read_csv(
 ) -> DataFrame:
     """Read one CSV object or prefix. Columns are strings unless ``schema`` is given.
 
-    Quotes are escaped by doubling, CRLF and LF both end records, whitespace is kept, and an
-    empty unquoted field is null. ``null_value`` names a text that also reads as null.
+    Quotes are escaped by doubling, CRLF and LF both end records and whitespace is kept. An
+    empty unquoted field is null while a quoted empty field (``""``) is the empty string, which is
+    how ``write_csv`` writes the two. ``null_value`` names a text that reads as null instead.
     """
     reader = (
         spark.read.option("header", header)
@@ -49,8 +50,9 @@ def read_csv(
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
     )
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
+    # Spark reads both an empty field and "" as its null text; naming a text that never occurs
+    # keeps "" as the empty string while an unquoted empty field still reads as null.
+    reader = reader.option("nullValue", null_value if null_value is not None else "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(object_uri(root, key))
