@@ -12,12 +12,8 @@ WINDOW_HOURS = WINDOW_DAYS * 24
 
 def visit_day(text: Column) -> Column:
     """Date of ``yyyy-MM-dd`` or ``yyyy/MM/dd`` text; null when neither form parses."""
-    dashed = text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")
-    slashed = text.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$")
-    return (
-        F.when(dashed, F.try_to_date(text, "yyyy-M-d"))
-        .when(slashed, F.try_to_date(text, "yyyy/M/d"))
-    )
+    shaped = text.rlike(r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$")
+    return F.when(shaped, F.translate(text, "/", "-").try_cast("date"))
 
 
 def iso_day(text: Column) -> Column:
@@ -38,8 +34,12 @@ def weekday_name(day: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, computed from its date and
+    time of day so the session time zone (and its daylight-saving jumps) plays no part."""
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
+    seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + clock + seconds
 
 
 def hour_start(day: Column, hour: Column) -> Column:

@@ -94,17 +94,19 @@ def _winner_order() -> list[Column]:
     ]
 
 
-def _winners(parsed: DataFrame) -> DataFrame:
-    """One row per gate-hour: the counted row, packed with every raw column."""
+def _winners(parsed: DataFrame, carry=RAW_COLUMNS) -> DataFrame:
+    """One row per gate-hour: the counted row, packed with the ``carry`` columns. Carrying every
+    raw column makes the choice among fully tied rows repeatable too (the quarantine needs that);
+    the cleaned table only needs the fields that define the choice."""
     usable = parsed.where(_usable(parsed))
-    packed = F.struct(*_winner_order(), *[F.col(c) for c in RAW_COLUMNS])
+    packed = F.struct(*_winner_order(), *[F.col(c) for c in carry])
     return usable.groupBy(*GATE_HOUR).agg(F.min(packed).alias("w"))
 
 
 def clean_visits(visit_hours: DataFrame) -> DataFrame:
     """One row per (store, gate_id, visit_date, hour) with a counted row:
     ``store, gate_id, visit_date, hour, weekday, visit_count, received_at, source_file``."""
-    w = _winners(parse_visits(visit_hours))
+    w = _winners(parse_visits(visit_hours), carry=["visit_count", "received_at", "source_file"])
     return w.select(
         "store",
         "gate_id",
@@ -557,4 +559,4 @@ def run_approx_visit_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stratified_visit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stratified_visit_sample(load_table(spark, tables_dir, "visit_hours"))
+    return stratified_visit_sample(load_table(spark, tables_dir, "visit_hours", spread=False))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SOURCE_TABLES = (
     "visit_hours",
@@ -44,9 +45,30 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A table stored as one Parquet row group is read by a single task, and every row-wise step
+    before the first exchange (text parsing, JSON parsing) would then run on one core. When the
+    scan already has at least as many splits as the session's default parallelism, as any large
+    input does, the plan is returned unchanged and no exchange is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hash on every column: no pre-sort is needed (as round-robin would), and exact copies land
+    # in one task, where partial aggregation folds them before the next exchange.
+    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def load_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+    """Read one source table stored as ``<tables_dir>/<name>.parquet``.
+
+    With ``spread`` (the default) a scan narrower than the session's parallelism is spread over
+    the cores; pass ``spread=False`` to keep the plain scan, e.g. to read file metadata columns.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_scan(df) if spread else df
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=SOURCE_TABLES) -> None:
