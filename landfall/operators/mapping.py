@@ -3,7 +3,8 @@
 A rule is ``(source_name, source_type, target_name, target_type)``. Output columns follow rule
 order and unmapped columns are dropped. The value is read as the source type, then converted to
 the target type. Conversions from text are strict about form, so a value converts only when it is
-plainly of the target type (``12`` to a number, ``2019-05-06`` to a date, ``true`` to a boolean);
+plainly of the target type (``12`` or `` 12 `` to a number, ``2019-05-06`` to a date, ``true`` to a
+boolean);
 anything else gives null, or fails the job when ``strict`` is set. A source column missing from the
 data gives null in every row.
 """
@@ -57,10 +58,12 @@ def _convert(value: Column, current: T.DataType, target: str) -> Column:
         if target == "string":
             return value
         if target in _INTEGRAL:
-            return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(target))
+            trimmed = F.trim(value)
+            return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast(target))
         if target in _FRACTIONAL:
+            trimmed = F.trim(value)
             number = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-            return F.when(value.rlike(number), value.try_cast(target))
+            return F.when(trimmed.rlike(number), trimmed.try_cast(target))
         if target == "boolean":
             return F.when(value == "true", F.lit(True)).when(value == "false", F.lit(False))
         if target == "date":

@@ -323,9 +323,10 @@ def member_profile_v2_mapping(kv_puts: DataFrame, mapping_rules: DataFrame) -> D
 
 
 MEMBER_PROFILE_V2_MAPPING_SQL = PUTS_CTE + f"""
-SELECT CASE WHEN regexp_full_match(Id, '[+-]?[0-9]+') THEN TRY_CAST(Id AS BIGINT) END AS member_id,
+SELECT CASE WHEN regexp_full_match(trim(Id), '[+-]?[0-9]+') THEN TRY_CAST(trim(Id) AS BIGINT) END AS member_id,
        {_duck_attr('Column1')} AS name, {_duck_attr('Column3')} AS rank,
-       CASE WHEN regexp_full_match({_duck_attr('points')}, '[+-]?[0-9]+') THEN TRY_CAST({_duck_attr('points')} AS BIGINT) END AS points,
+       CASE WHEN regexp_full_match(trim({_duck_attr('points')}), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim({_duck_attr('points')}) AS BIGINT) END AS points,
        CASE {_duck_attr('active')} WHEN 'true' THEN true WHEN 'false' THEN false END AS active,
        CAST(NULL AS VARCHAR) AS lost_attr
 FROM state"""

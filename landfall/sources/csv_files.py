@@ -76,8 +76,7 @@ def read_csv_paths(
         paths = [paths]
     files = (
         spark.read.option("recursiveFileLookup", True)
-        .option("wholetext", True)
-        .text(list(paths))
+        .text(list(paths), wholetext=True)
         .select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("body"))
     )
     return read_landed_csv(files, columns, align_by_name=merge_headers, keep=("object_key",))
