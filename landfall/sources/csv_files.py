@@ -80,3 +80,18 @@ def read_csv_paths(
         .select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("body"))
     )
     return read_landed_csv(files, columns, align_by_name=merge_headers, keep=("object_key",))
+
+
+def inspect_csv(
+    spark: SparkSession,
+    paths: Sequence[str] | str,
+    n: int = 20,
+    *,
+    order_by=None,
+    width: int = 20,
+) -> DataFrame:
+    """Read every CSV file under ``paths`` as one table (columns aligned by header name) and
+    return an ``n``-row preview with cells clipped to ``width`` characters. Writes nothing."""
+    from landfall.operators.basic import preview
+
+    return preview(read_csv_paths(spark, paths, merge_headers=True), n, width=width, order_by=order_by)
