@@ -179,7 +179,7 @@ def store_type_from_profile(visit_hours: DataFrame, store_master: DataFrame, *,
     from landfall.plans.stores import store_dimension
 
     profiles = weekly_profiles(visit_hours).withColumn("volume", F.log1p("daily_visits"))
-    labels = store_dimension(store_master).select("store", "store_type")
+    labels = store_dimension(store_master, ["store_type"])
     data = profiles.join(labels, "store", "left").withColumn("held_out", F.substring("store", -1, 1).isin("0", "5"))
     data = VectorAssembler(inputCols=["profile", "volume"], outputCol="features").transform(data).checkpoint()
     train = data.where(F.col("store_type").isNotNull() & ~F.col("held_out"))

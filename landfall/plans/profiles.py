@@ -158,7 +158,8 @@ def _with_previous(valid: DataFrame) -> DataFrame:
 
 def kv_attribute_drops(kv_puts: DataFrame) -> DataFrame:
     """Attributes a put removed: present in the key's previous valid put, absent from this one."""
-    valid = valid_puts(kv_puts).select("table_name", "Id", "put_id", F.map_keys("parsed").alias("keys"))
+    # Parsed once and checkpointed: the lookup below reads it three times.
+    valid = valid_puts(kv_puts).select("table_name", "Id", "put_id", F.map_keys("parsed").alias("keys")).checkpoint()
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
     prev = valid.select(F.col("put_id").alias("prev_put_id"), F.col("keys").alias("prev_keys"))
     joined = linked.join(prev, "prev_put_id")
@@ -267,6 +268,7 @@ def rank_transitions(kv_puts: DataFrame) -> DataFrame:
             "put_id",
             F.coalesce(attribute_text(F.col("parsed"), "Column3"), F.lit("(none)")).alias("rank"),
         )
+        .checkpoint()
     )
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
     prev = valid.select(F.col("put_id").alias("prev_put_id"), F.col("rank").alias("from_rank"))

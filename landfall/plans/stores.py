@@ -31,10 +31,12 @@ MASTER_CTE = """
 """
 
 
-def store_dimension(store_master: DataFrame) -> DataFrame:
-    """One row per normalised store code: ``store`` plus the master columns of its latest update."""
+def store_dimension(store_master: DataFrame, columns=MASTER_COLUMNS) -> DataFrame:
+    """One row per normalised store code: ``store`` plus the given master columns of its latest
+    update. Ask only for the columns needed: they travel packed through the aggregate, where the
+    scan can no longer prune them."""
     keyed = store_master.withColumn("store", store_key(F.col("store_code")))
-    return latest_per_key(keyed, ["store"], [F.col("updated_at")], MASTER_COLUMNS)
+    return latest_per_key(keyed, ["store"], [F.col("updated_at")], list(columns))
 
 
 def store_totals(clean: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def store_totals(clean: DataFrame) -> DataFrame:
 
 
 def top_stores_by_prefecture(visit_hours: DataFrame, store_master: DataFrame, *, k: int = 10) -> DataFrame:
-    totals = store_totals(clean_visits(visit_hours)).join(store_dimension(store_master), "store")
+    totals = store_totals(clean_visits(visit_hours)).join(store_dimension(store_master, ["prefecture"]), "store")
     ranked = top_k_per_group(
         totals.select("prefecture", "store", "total_visits"),
         ["prefecture"],
@@ -60,7 +62,8 @@ SELECT prefecture, CAST(rank AS INTEGER) AS rank, store, total_visits FROM (
 
 
 def visits_per_floor_area(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
-    totals = store_totals(clean_visits(visit_hours)).join(store_dimension(store_master), "store")
+    dim = store_dimension(store_master, ["store_type", "floor_area_sqm"])
+    totals = store_totals(clean_visits(visit_hours)).join(dim, "store")
     return totals.where(F.col("floor_area_sqm") > 0).select(
         "store",
         "store_type",
@@ -94,7 +97,7 @@ FROM clean WHERE store NOT IN (SELECT upper(trim(store_code)) FROM store_master)
 
 
 def closed_store_visits(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
-    closed = store_dimension(store_master).where(F.col("close_date").isNotNull()).select("store", "close_date")
+    closed = store_dimension(store_master, ["close_date"]).where(F.col("close_date").isNotNull())
     after = clean_visits(visit_hours).join(closed, "store").where(F.col("visit_date") >= F.col("close_date"))
     return after.groupBy("store", "close_date").agg(
         F.sum("visit_count").alias("visits_after"),
@@ -112,7 +115,7 @@ WHERE m.close_date IS NOT NULL AND visit_date >= m.close_date GROUP BY store, m.
 
 def prefecture_daily_rollup(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     """Totals per (prefecture, day), per prefecture and overall, as one grouping-sets aggregate."""
-    dim = store_dimension(store_master).select("store", "prefecture")
+    dim = store_dimension(store_master, ["prefecture"])
     rows = clean_visits(visit_hours).join(dim, "store", "left").withColumn(
         "prefecture", F.coalesce(F.col("prefecture"), F.lit("(unknown)"))
     )
@@ -135,7 +138,7 @@ FROM r GROUP BY ROLLUP (prefecture, visit_date)"""
 
 def store_type_weekday_cube(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     """Average daily visits per store by store type and weekday, with every subtotal (cube)."""
-    dim = store_dimension(store_master).select("store", "store_type")
+    dim = store_dimension(store_master, ["store_type"])
     days = (
         daily_visits(clean_visits(visit_hours))
         .join(dim, "store", "left")

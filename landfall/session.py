@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SOURCE_TABLES = (
     "visit_hours",
@@ -56,9 +55,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    # Hash on every column: no pre-sort is needed (as round-robin would), and exact copies land
-    # in one task, where partial aggregation folds them before the next exchange.
-    return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    # Round-robin references no column, so column pruning still reaches the scan; Spark sorts
+    # each input split first so a retried task deals out the same rows.
+    return df.repartition(cores)
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = True) -> DataFrame:

@@ -26,7 +26,8 @@ def test_roster_to_json_law(spark, data_root):
     parsed = sorted(tuple(json.loads(r.value).get(c) for c in cols) for r in out)
     assert parsed == expected
     assert all(r.id == json.loads(r.value)["id"] for r in out)
-    assert all("email" not in json.loads(r.value) for r, e in zip(out, [None] * len(out)) if '"email"' not in r.value)
+    no_email = {r.id for r in roster.where("email IS NULL").collect()}
+    assert no_email and all(("email" in json.loads(r.value)) == (r.id not in no_email) for r in out)
 
 
 def test_incremental_files_once(spark, scratch):
