@@ -1,15 +1,20 @@
 """Hourly store visits maintained from a stream of gate counts.
 
-Counts land as files (one per store and day) and are read in arrival order. A stateful operator
-keyed by (store, day) keeps each gate-hour's counted row under the cleaning rules (latest
-``received_at``, then larger count, then smaller file), so a resend revises its hours and a copy
-changes nothing; the state of a key is at most 24 rows per gate. After each batch the hours of
-the touched store-days are upserted into a change log (see ``changelog``).
-
-The watermark follows arrival time (``received_at`` is stamped when a file lands, so it only
-runs behind the newest arrival by the pipeline's own disorder, bounded by ``disorder``). An hour's
-state is dropped once the watermark passes the day's end plus ``retention``, which bounds the
-state; ``retention`` must exceed the latest a resend can arrive.
+Counts land as files and are read in arrival order. A stateful operator keyed by (store, gate,
+day) keeps each gate-hour's counted row under the cleaning rules (latest ``received_at``, then
+larger count, then smaller file); its state is at most 24 rows per key, however many gates a
+store has. When a gate-hour's counted row changes (a first count, or a resend that replaces it)
+the operator emits the change as deltas to its hour: visits, gates, on-time and late visits. A copy
+changes nothing and emits nothing.
+
+Each micro-batch sums its deltas per store-hour and writes them under ``epoch=<batch id>``
+(replaced if the batch is replayed). The current hourly table is the sum of all deltas per
+store-hour: an aggregate whose partial step folds a busy store's rows before the exchange.
+
+The watermark follows arrival time (``received_at`` is stamped when a file lands, so it only runs
+behind the newest arrival by the pipeline's own disorder, bounded by ``disorder``). A key's state
+is dropped once the watermark passes the day's end plus ``retention``, which bounds the state;
+``retention`` must exceed the latest a resend can arrive.
 """
 
 from __future__ import annotations
@@ -24,9 +29,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from landfall.functions.text import store_key
 from landfall.functions.visits import epoch_micros, visit_day, visit_hour
-from landfall.streaming.changelog import current_rows, epoch_writer
 
-HOURLY_SCHEMA = T.StructType(
+HOUR_KEY = ["store", "visit_date", "hour"]
+DELTA_SCHEMA = T.StructType(
     [
         T.StructField("store", T.StringType()),
         T.StructField("visit_date", T.DateType()),
@@ -40,14 +45,13 @@ HOURLY_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("hour", T.ArrayType(T.IntegerType())),
-        T.StructField("gate_id", T.ArrayType(T.LongType())),
         T.StructField("o_received", T.ArrayType(T.LongType())),
         T.StructField("o_count", T.ArrayType(T.LongType())),
         T.StructField("source_file", T.ArrayType(T.StringType())),
         T.StructField("late", T.ArrayType(T.BooleanType())),
     ]
 )
-ORDER = ["hour", "gate_id", "o_received", "o_count", "source_file"]
+ORDER = ["hour", "o_received", "o_count", "source_file"]
 
 
 def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
@@ -70,24 +74,23 @@ def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
     )
 
 
-def _day_updater(retention: dt.timedelta):
+def _gate_day_updater(retention: dt.timedelta):
     def update(key, batches, state):
-        store, day = key
+        store, gate_id, day = key
         if state.hasTimedOut:
             state.remove()
             return
         frames = [b[ORDER + ["late"]] for b in batches]
+        old = None
         if state.exists:
-            h, g, r, c, f, late = state.get
-            frames.append(
-                pd.DataFrame({"hour": h, "gate_id": g, "o_received": r, "o_count": c, "source_file": f, "late": late})
-            )
+            h, r, c, f, late = state.get
+            old = pd.DataFrame({"hour": h, "o_received": r, "o_count": c, "source_file": f, "late": late})
+            frames.append(old)
         rows = pd.concat(frames, ignore_index=True)
-        best = rows.sort_values(ORDER, kind="mergesort").drop_duplicates(["hour", "gate_id"], keep="first")
+        best = rows.sort_values(ORDER, kind="mergesort").drop_duplicates("hour", keep="first")
         state.update(
             (
                 best["hour"].astype("int32").tolist(),
-                best["gate_id"].astype("int64").tolist(),
                 best["o_received"].astype("int64").tolist(),
                 best["o_count"].astype("int64").tolist(),
                 best["source_file"].tolist(),
@@ -97,25 +100,38 @@ def _day_updater(retention: dt.timedelta):
         day_end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
         expiry = (day_end + retention).replace(tzinfo=dt.timezone.utc)
         state.setTimeoutTimestamp(int(expiry.timestamp() * 1000))
-        counts = -best["o_count"]
-        per_hour = pd.DataFrame(
+        new = best.set_index("hour")
+        prev = (old if old is not None else best.iloc[0:0]).set_index("hour")
+        changed = [h for h in new.index if h not in prev.index or tuple(prev.loc[h, ORDER[1:]]) != tuple(new.loc[h, ORDER[1:]])]
+        if not changed:
+            return
+        n = new.loc[changed]
+        p = prev.reindex(changed)
+        n_count, p_count = -n["o_count"], (-p["o_count"]).fillna(0)
+        n_late, p_late = n["late"].astype(bool), p["late"].eq(True)
+        yield pd.DataFrame(
             {
-                "hour": best["hour"].astype("int32"),
-                "visits": counts,
-                "gates": 1,
-                "on_time_visits": counts.where(~best["late"], 0),
-                "late_visits": counts.where(best["late"], 0),
+                "store": store,
+                "visit_date": day,
+                "hour": [int(h) for h in changed],
+                "visits": (n_count - p_count).astype("int64").values,
+                "gates": p["o_count"].isna().astype("int64").values,
+                "on_time_visits": (n_count.where(~n_late, 0) - p_count.where(~p_late, 0)).astype("int64").values,
+                "late_visits": (n_count.where(n_late, 0) - p_count.where(p_late, 0)).astype("int64").values,
             }
-        ).groupby("hour", as_index=False).sum()
-        per_hour.insert(0, "visit_date", day)
-        per_hour.insert(0, "store", store)
-        yield per_hour[HOURLY_SCHEMA.fieldNames()].astype(
-            {"visits": "int64", "gates": "int64", "on_time_visits": "int64", "late_visits": "int64"}
         )
 
     return update
 
 
+def _write_deltas(path: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        summed = batch.groupBy(*HOUR_KEY).agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.fieldNames()[3:]])
+        summed.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+
+    return write
+
+
 def start_hourly_visits(
     spark: SparkSession,
     source: str,
@@ -136,14 +152,14 @@ def start_hourly_visits(
         usable_counts(rows)
         .withColumn("arrival", F.col("received_at").cast("timestamp"))
         .withWatermark("arrival", disorder)
-        .select("store", "day", *ORDER, "late", "arrival")
+        .select("store", "gate_id", "day", *ORDER, "late", "arrival")
     )
-    hourly = usable.groupBy("store", "day").applyInPandasWithState(
-        _day_updater(retention), HOURLY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    deltas = usable.groupBy("store", "gate_id", "day").applyInPandasWithState(
+        _gate_day_updater(retention), DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     queries = [
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(epoch_writer(output))
+        deltas.writeStream.outputMode("update")
+        .foreachBatch(_write_deltas(output))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(availableNow=True)
         .start()
@@ -161,13 +177,17 @@ def start_hourly_visits(
         q.awaitTermination()
 
 
+def current_hours(spark: SparkSession, output: str) -> DataFrame:
+    """Per store-hour, the sum of all deltas written so far."""
+    log = spark.read.schema(DELTA_SCHEMA).option("basePath", output).parquet(output)
+    return log.groupBy(*HOUR_KEY).agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.fieldNames()[3:]])
+
+
 def hourly_visits_table(spark: SparkSession, output: str) -> DataFrame:
     """Current hourly visits per store: ``store, visit_date, hour, visits, gates``."""
-    rows = current_rows(spark, output, ["store", "visit_date", "hour"], HOURLY_SCHEMA)
-    return rows.select("store", "visit_date", "hour", "visits", "gates")
+    return current_hours(spark, output).select(*HOUR_KEY, "visits", "gates")
 
 
 def late_visits_table(spark: SparkSession, output: str) -> DataFrame:
     """Current split of each store-hour: ``store, visit_date, hour, on_time_visits, late_visits``."""
-    rows = current_rows(spark, output, ["store", "visit_date", "hour"], HOURLY_SCHEMA)
-    return rows.select("store", "visit_date", "hour", "on_time_visits", "late_visits")
+    return current_hours(spark, output).select(*HOUR_KEY, "on_time_visits", "late_visits")
