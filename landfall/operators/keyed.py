@@ -75,3 +75,24 @@ def previous_in_sequence(
         .drop("_carry")
     )
     return inside.unionByName(heads).drop("_chunk", "_lag")
+
+
+def rank_in_sequence(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column, *, rank_col: str = "rank"
+) -> DataFrame:
+    """Add ``rank_col``: the 1-based position of each row within its key in ``order``.
+
+    ``chunk`` is an integer expression that never decreases along ``order`` (for example the hour
+    of a timestamp that leads the order). A window ranks rows inside each (key, chunk); the rows of
+    the key's earlier chunks are added from one count per (key, chunk). A key with very many rows
+    is thus spread over as many tasks as it has chunks.
+    """
+    kcols = [F.col(quoted(k)) for k in keys]
+    rows = df.withColumn("_chunk", chunk)
+    inner = Window.partitionBy(*kcols, F.col("_chunk")).orderBy(*order)
+    ranked = rows.withColumn("_pos", F.row_number().over(inner))
+    counts = rows.groupBy(*kcols, F.col("_chunk")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*kcols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = ranked.join(offsets, [*keys, "_chunk"]).withColumn(rank_col, (F.col("_pos") + F.col("_before")).cast("int"))
+    return out.drop("_chunk", "_pos", "_before")

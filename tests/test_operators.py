@@ -97,3 +97,17 @@ def test_count_distinct_take_preview(spark):
     assert [r.id for r in take(df, 2, order_by=[F.col("id").desc()]).collect()] == [2, 1]
     rows = preview(df, 2, order_by=["id"]).collect()
     assert rows[0].t == "x" * 17 + "..." and rows[0].id == "1"
+
+
+def test_rank_in_sequence_matches_brute_force(spark):
+    from landfall.operators.keyed import rank_in_sequence
+
+    rng = random.Random(9)
+    rows = [("hot" if rng.random() < 0.4 else f"k{rng.randint(0, 30)}", rng.randint(0, 500), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    got = {r.id: r.rank for r in rank_in_sequence(df, ["k"], [F.col("t"), F.col("id")], F.floor(F.col("t") / 37)).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        for n, r in enumerate(sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2])), start=1):
+            expected[r[2]] = n
+    assert got == expected
