@@ -366,6 +366,35 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.gate_id = grid.gate_id AND c.vis
                   AND c.hour = grid.hour)"""
 
 
+def store_daily_coverage(visit_hours: DataFrame) -> DataFrame:
+    """How complete each store's counts are per day of the window: the gate-hours that delivered a
+    usable count against the 24 expected from every gate the store has (a gate belongs to the
+    store of its counted rows). Days without any count show coverage 0, so daily totals that rest
+    on partial data can be flagged. The day grid is generated per store, not by a cross join."""
+    c = clean_visits(visit_hours)
+    gates = _gate_stores(c).groupBy("store").agg(F.count(F.lit(1)).alias("gates"))
+    start = F.lit(WINDOW_START).cast("date")
+    days = F.sequence(start, F.date_add(start, WINDOW_HOURS // 24 - 1))
+    grid = gates.select("store", "gates", F.explode(days).alias("visit_date"))
+    counted = c.groupBy("store", "visit_date").agg(F.count(F.lit(1)).alias("counted_hours"))
+    joined = grid.join(counted, ["store", "visit_date"], "left")
+    expected = F.col("gates") * 24
+    hours = F.coalesce(F.col("counted_hours"), F.lit(0))
+    return joined.select(
+        "store", "visit_date", "gates", hours.alias("counted_hours"), expected.alias("expected_hours"),
+        (hours / expected).alias("coverage"),
+    )
+
+
+STORE_DAILY_COVERAGE_SQL = CLEAN_VISITS_CTE + """
+, gates AS (SELECT store, count(*) AS gates FROM (SELECT gate_id, min(store) AS store FROM clean GROUP BY gate_id) GROUP BY store),
+grid AS (SELECT store, gates, CAST(DATE '2019-05-06' + CAST(d AS INTEGER) AS DATE) AS visit_date FROM gates, range(0, 21) t(d)),
+counted AS (SELECT store, visit_date, count(*) AS counted_hours FROM clean GROUP BY store, visit_date)
+SELECT g.store, g.visit_date, g.gates, coalesce(c.counted_hours, 0) AS counted_hours, g.gates * 24 AS expected_hours,
+       coalesce(c.counted_hours, 0) / (g.gates * 24) AS coverage
+FROM grid g LEFT JOIN counted c USING (store, visit_date)"""
+
+
 def gate_outages(visit_hours: DataFrame, *, min_hours: int = 3) -> DataFrame:
     """Runs of ``min_hours`` or more consecutive missing hours of one gate (gaps and islands:
     consecutive slots share ``slot - row_number``). A gate has at most one window's worth of
@@ -538,6 +567,10 @@ def run_missing_gate_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_gate_hours(load_table(spark, tables_dir, "visit_hours"))
 
 
+def run_store_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_daily_coverage(load_table(spark, tables_dir, "visit_hours"))
+
+
 def run_gate_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gate_outages(load_table(spark, tables_dir, "visit_hours"))
 
