@@ -27,7 +27,7 @@ from landfall.functions.visits import (
     visit_hour,
     weekday_name,
 )
-from landfall.session import load_table
+from landfall.session import fresh_dir, load_table
 
 RAW_COLUMNS = [
     "visit_date",
@@ -103,10 +103,7 @@ def _winners(parsed: DataFrame, carry=RAW_COLUMNS) -> DataFrame:
     return usable.groupBy(*GATE_HOUR).agg(F.min(packed).alias("w"))
 
 
-def clean_visits(visit_hours: DataFrame) -> DataFrame:
-    """One row per (store, gate_id, visit_date, hour) with a counted row:
-    ``store, gate_id, visit_date, hour, weekday, visit_count, received_at, source_file``."""
-    w = _winners(parse_visits(visit_hours), carry=["visit_count", "received_at", "source_file"])
+def _clean_from_winners(w: DataFrame) -> DataFrame:
     return w.select(
         "store",
         "gate_id",
@@ -119,10 +116,16 @@ def clean_visits(visit_hours: DataFrame) -> DataFrame:
     )
 
 
+def clean_visits(visit_hours: DataFrame) -> DataFrame:
+    """One row per (store, gate_id, visit_date, hour) with a counted row:
+    ``store, gate_id, visit_date, hour, weekday, visit_count, received_at, source_file``."""
+    return _clean_from_winners(_winners(parse_visits(visit_hours), carry=["visit_count", "received_at", "source_file"]))
+
+
 CLEAN_VISIT_HOURS_SQL = CLEAN_VISITS_CTE + "SELECT * FROM clean"
 
 
-def visit_quarantine(visit_hours: DataFrame) -> DataFrame:
+def visit_quarantine(visit_hours: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Every input row the cleaning leaves out, with all its columns and the first reason that
     applies: ``bad_date``, ``bad_hour``, ``bad_count``, ``duplicate`` (a copy of the counted row)
     or ``superseded`` (another row of its gate-hour counts). Rows out plus rows counted equal the
@@ -141,7 +144,9 @@ def visit_quarantine(visit_hours: DataFrame) -> DataFrame:
     )
     usable = parsed.where(_usable(parsed))
     groups = usable.groupBy(*GATE_HOUR, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    winners = _winners(parsed).select(*[F.col(k).alias(f"k_{k}") for k in GATE_HOUR], "w")
+    if winners is None:
+        winners = _winners(parsed)
+    winners = winners.select(*[F.col(k).alias(f"k_{k}") for k in GATE_HOUR], "w")
     # Null-safe on the key, so rows with a missing gate still meet their winner.
     on = [groups[k].eqNullSafe(winners[f"k_{k}"]) for k in GATE_HOUR]
     matched = groups.join(winners, on)
@@ -527,16 +532,49 @@ def stratified_visit_sample(visit_hours: DataFrame, *, fraction: float = 0.01, s
     return visit_hours.where(draw < fraction).select(*RAW_COLUMNS)
 
 
+def clean_and_quarantine(
+    visit_hours: DataFrame, clean_path: str, quarantine_path: str, winners_path: str
+) -> DataFrame:
+    """Write the cleaned gate counts and, beside them, every row the cleaning left out with its
+    reason; returns the cleaned table as written. The counted row of each gate-hour is chosen
+    once and written to ``winners_path``; both outputs are derived from that table."""
+    spark = visit_hours.sparkSession
+    _winners(parse_visits(visit_hours)).write.parquet(winners_path)
+    winners = spark.read.parquet(winners_path)
+    _clean_from_winners(winners).write.parquet(clean_path)
+    visit_quarantine(visit_hours, winners).write.parquet(quarantine_path)
+    return visit_hours.sparkSession.read.parquet(clean_path)
+
+
 def run_clean_visit_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_visits(load_table(spark, tables_dir, "visit_hours"))
+    work = fresh_dir(spark, "clean_visit_hours")
+    return clean_and_quarantine(
+        load_table(spark, tables_dir, "visit_hours"), f"{work}/clean", f"{work}/quarantine", f"{work}/winners"
+    )
 
 
 def run_visit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_quarantine(load_table(spark, tables_dir, "visit_hours"))
 
 
+def publish_hourly_store_visits(visit_hours: DataFrame, database: str, table: str, path: str) -> DataFrame:
+    """Rebuild the hourly visits-per-store table and write it as a catalog table; returns the
+    table read through the catalog."""
+    from landfall.sinks.catalog import write_table
+    from landfall.sources.catalog import read_table
+
+    write_table(hourly_store_visits(visit_hours), database, table, path=path)
+    return read_table(visit_hours.sparkSession, database, table)
+
+
 def run_hourly_store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_store_visits(load_table(spark, tables_dir, "visit_hours"))
+    import uuid
+
+    from landfall.sources.catalog import ensure_database
+
+    work = fresh_dir(spark, "hourly_store_visits")
+    database = ensure_database(spark, f"pos_{uuid.uuid4().hex[:8]}", f"{work}/warehouse")
+    return publish_hourly_store_visits(load_table(spark, tables_dir, "visit_hours"), database, "visit_hours_by_store", f"{work}/table")
 
 
 def run_daily_store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
