@@ -1,57 +1,31 @@
 """Hourly store visits maintained from a stream of gate counts.
 
-Counts land as files and are read in arrival order. A stateful operator keyed by (store, gate,
-day) keeps each gate-hour's counted row under the cleaning rules (latest ``received_at``, then
-larger count, then smaller file); its state is at most 24 rows per key, however many gates a
-store has. When a gate-hour's counted row changes (a first count, or a resend that replaces it)
-the operator emits the change as deltas to its hour: visits, gates, on-time and late visits. A copy
-changes nothing and emits nothing.
-
-Each micro-batch sums its deltas per store-hour and writes them under ``epoch=<batch id>``
-(replaced if the batch is replayed). The current hourly table is the sum of all deltas per
-store-hour: an aggregate whose partial step folds a busy store's rows before the exchange.
-
-The watermark follows arrival time (``received_at`` is stamped when a file lands, so it only runs
-behind the newest arrival by the pipeline's own disorder, bounded by ``disorder``). A key's state
-is dropped once the watermark passes the day's end plus ``retention``, which bounds the state;
+Counts land as files and are read in arrival order. Spark's streaming aggregate keeps, per
+gate-hour, the counted row under the cleaning rules (a ``min`` over latest arrival, larger count,
+smaller file), so a resend revises its gate-hour and a copy changes nothing. State lives in the
+state store, one small row per gate-hour, with no Python in the task.
+
+Each micro-batch writes the gate-hours it touched under ``epoch=<batch id>`` (replaced if the batch
+is replayed). The current hourly table takes the latest row of each gate-hour and sums per
+store-hour; both steps are aggregates whose partial step folds a busy store before the exchange.
+
+The watermark follows the hour's start with an allowance of ``retention``: a gate-hour's state is
+dropped once the newest hour seen is more than ``retention`` ahead, which bounds the state;
 ``retention`` must exceed the latest a resend can arrive.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from landfall.functions.text import store_key
-from landfall.functions.visits import epoch_micros, visit_day, visit_hour
+from landfall.functions.visits import epoch_micros, hour_start, visit_day, visit_hour
+from landfall.operators.keyed import latest_per_key
 
+GATE_HOUR = ["store", "gate_id", "visit_date", "hour"]
 HOUR_KEY = ["store", "visit_date", "hour"]
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("store", T.StringType()),
-        T.StructField("visit_date", T.DateType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("visits", T.LongType()),
-        T.StructField("gates", T.LongType()),
-        T.StructField("on_time_visits", T.LongType()),
-        T.StructField("late_visits", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.ArrayType(T.IntegerType())),
-        T.StructField("o_received", T.ArrayType(T.LongType())),
-        T.StructField("o_count", T.ArrayType(T.LongType())),
-        T.StructField("source_file", T.ArrayType(T.StringType())),
-        T.StructField("late", T.ArrayType(T.BooleanType())),
-    ]
-)
-ORDER = ["hour", "o_received", "o_count", "source_file"]
 
 
 def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
@@ -74,60 +48,9 @@ def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
     )
 
 
-def _gate_day_updater(retention: dt.timedelta):
-    def update(key, batches, state):
-        store, gate_id, day = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b[ORDER + ["late"]] for b in batches]
-        old = None
-        if state.exists:
-            h, r, c, f, late = state.get
-            old = pd.DataFrame({"hour": h, "o_received": r, "o_count": c, "source_file": f, "late": late})
-            frames.append(old)
-        rows = pd.concat(frames, ignore_index=True)
-        best = rows.sort_values(ORDER, kind="mergesort").drop_duplicates("hour", keep="first")
-        state.update(
-            (
-                best["hour"].astype("int32").tolist(),
-                best["o_received"].astype("int64").tolist(),
-                best["o_count"].astype("int64").tolist(),
-                best["source_file"].tolist(),
-                best["late"].astype(bool).tolist(),
-            )
-        )
-        day_end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
-        expiry = (day_end + retention).replace(tzinfo=dt.timezone.utc)
-        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000))
-        new = best.set_index("hour")
-        prev = (old if old is not None else best.iloc[0:0]).set_index("hour")
-        changed = [h for h in new.index if h not in prev.index or tuple(prev.loc[h, ORDER[1:]]) != tuple(new.loc[h, ORDER[1:]])]
-        if not changed:
-            return
-        n = new.loc[changed]
-        p = prev.reindex(changed)
-        n_count, p_count = -n["o_count"], (-p["o_count"]).fillna(0)
-        n_late, p_late = n["late"].astype(bool), p["late"].eq(True)
-        yield pd.DataFrame(
-            {
-                "store": store,
-                "visit_date": day,
-                "hour": [int(h) for h in changed],
-                "visits": (n_count - p_count).astype("int64").values,
-                "gates": p["o_count"].isna().astype("int64").values,
-                "on_time_visits": (n_count.where(~n_late, 0) - p_count.where(~p_late, 0)).astype("int64").values,
-                "late_visits": (n_count.where(n_late, 0) - p_count.where(p_late, 0)).astype("int64").values,
-            }
-        )
-
-    return update
-
-
-def _write_deltas(path: str):
+def _write_epoch(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        summed = batch.groupBy(*HOUR_KEY).agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.fieldNames()[3:]])
-        summed.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
 
@@ -140,8 +63,7 @@ def start_hourly_visits(
     output: str,
     *,
     late_output: str | None = None,
-    retention: dt.timedelta = dt.timedelta(days=30),
-    disorder: str = "1 day",
+    retention: str = "30 days",
     files_per_batch: int = 1,
 ):
     """Start the streaming job over the files in ``source`` and run it until no file is left
@@ -150,16 +72,16 @@ def start_hourly_visits(
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     usable = (
         usable_counts(rows)
-        .withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", disorder)
-        .select("store", "gate_id", "day", *ORDER, "late", "arrival")
+        .withColumn("hour_start", hour_start(F.col("day"), F.col("hour")).cast("timestamp"))
+        .withWatermark("hour_start", retention)
     )
-    deltas = usable.groupBy("store", "gate_id", "day").applyInPandasWithState(
-        _gate_day_updater(retention), DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    winners = usable.groupBy("store", "gate_id", F.col("day").alias("visit_date"), "hour", "hour_start").agg(
+        F.min(F.struct("o_received", "o_count", "source_file", "late")).alias("w")
     )
     queries = [
-        deltas.writeStream.outputMode("update")
-        .foreachBatch(_write_deltas(output))
+        winners.drop("hour_start")
+        .writeStream.outputMode("update")
+        .foreachBatch(_write_epoch(output))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(availableNow=True)
         .start()
@@ -177,10 +99,40 @@ def start_hourly_visits(
         q.awaitTermination()
 
 
+WINNER_SCHEMA = T.StructType(
+    [
+        T.StructField("store", T.StringType()),
+        T.StructField("gate_id", T.LongType()),
+        T.StructField("visit_date", T.DateType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField(
+            "w",
+            T.StructType(
+                [
+                    T.StructField("o_received", T.LongType()),
+                    T.StructField("o_count", T.LongType()),
+                    T.StructField("source_file", T.StringType()),
+                    T.StructField("late", T.BooleanType()),
+                ]
+            ),
+        ),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
 def current_hours(spark: SparkSession, output: str) -> DataFrame:
-    """Per store-hour, the sum of all deltas written so far."""
-    log = spark.read.schema(DELTA_SCHEMA).option("basePath", output).parquet(output)
-    return log.groupBy(*HOUR_KEY).agg(*[F.sum(c).alias(c) for c in DELTA_SCHEMA.fieldNames()[3:]])
+    """Per store-hour: visits, gates, on-time and late visits of the latest counted rows."""
+    log = spark.read.schema(WINNER_SCHEMA).option("basePath", output).parquet(output)
+    latest = latest_per_key(log, GATE_HOUR, [F.col("epoch")], ["w"])
+    count = -F.col("w.o_count")
+    late = F.col("w.late")
+    return latest.groupBy(*HOUR_KEY).agg(
+        F.sum(count).alias("visits"),
+        F.count(F.lit(1)).alias("gates"),
+        F.sum(F.when(~late, count).otherwise(F.lit(0))).alias("on_time_visits"),
+        F.sum(F.when(late, count).otherwise(F.lit(0))).alias("late_visits"),
+    )
 
 
 def hourly_visits_table(spark: SparkSession, output: str) -> DataFrame:
