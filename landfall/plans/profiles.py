@@ -36,7 +36,7 @@ def _duck_attr(a: str, item: str = "item") -> str:
     return f"json_extract_string({item}, '$.{a}.' || json_keys(json_extract({item}, '$.{a}'))[1])"
 
 
-# DuckDB statement of the put-log rules, shared by the reference queries below.
+# DuckDB statement of the put-log rules, shared by the statements below.
 PUTS_CTE = """
 WITH p AS (SELECT DISTINCT * FROM kv_puts),
 o AS (SELECT *, CASE WHEN json_valid(item) THEN json_type(item) = 'OBJECT' ELSE false END AS is_obj FROM p),

@@ -41,7 +41,7 @@ RAW_COLUMNS = [
 ]
 GATE_HOUR = ["store", "gate_id", "day", "hour"]
 
-# DuckDB statement of the cleaning rules, shared by the reference queries below.
+# DuckDB statement of the cleaning rules, shared by the statements below.
 CLEAN_VISITS_CTE = """
 WITH parsed AS (
   SELECT *,

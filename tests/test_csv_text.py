@@ -1,4 +1,4 @@
-"""CSV splitting of landed objects, checked against a character-by-character reference parser."""
+"""CSV splitting of landed objects, checked against a character-by-character parser in plain Python."""
 
 import duckdb
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from landfall.sources.landing import object_headers, read_landed_csv, split_records
 
 
-def reference_records(text):
+def plain_csv_records(text):
     """Records of CSV text as lists of values: None for an empty unquoted field."""
     if text.startswith("﻿"):
         text = text[1:]
@@ -67,24 +67,24 @@ def _spark_records(objects):
     return {(r.object_id, r.record_no): (list(r.header), list(r.fields)) for r in recs}
 
 
-def _reference(rows):
+def _plain(rows):
     out = {}
     for oid, _, body in rows:
-        recs = reference_records(body)
+        recs = plain_csv_records(body)
         for n, rec in enumerate(recs[1:], start=1):
             out[(oid, n)] = (recs[0], rec)
     return out
 
 
 def test_made_up_bodies(spark):
-    assert _spark_records(_objects(spark, MADE_UP)) == _reference(MADE_UP)
+    assert _spark_records(_objects(spark, MADE_UP)) == _plain(MADE_UP)
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "odd"])
-def test_landed_objects_match_reference(spark, data_root, tables):
+def test_landed_objects_match_plain(spark, data_root, tables):
     path = f"{data_root}/{tables}/landing_objects.parquet"
     rows = duckdb.sql(f"SELECT object_id, object_key, body FROM '{path}'").fetchall()
-    assert _spark_records(spark.read.parquet(path)) == _reference(rows)
+    assert _spark_records(spark.read.parquet(path)) == _plain(rows)
 
 
 def test_headers_and_record_counts(spark):

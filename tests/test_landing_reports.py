@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from landfall.plans import landing
-from test_csv_text import reference_records
+from test_csv_text import plain_csv_records
 
 TABLES = ["sf0.01", "sf0.1", "odd"]
 
@@ -26,7 +26,7 @@ def _current(data_root, tables):
 def _records(objects, columns):
     out = []
     for oid, key, body in objects:
-        recs = reference_records(body)
+        recs = plain_csv_records(body)
         if not recs:
             continue
         header = recs[0]
@@ -62,7 +62,7 @@ def test_header_check_and_bad_records(spark, data_root, tables):
     for oid, key, body in objs:
         if not (key.endswith(".csv") or key.endswith(".txt")):
             continue
-        recs = reference_records(body)
+        recs = plain_csv_records(body)
         for n, rec in enumerate(recs[1:], start=1):
             if len(rec) != len(recs[0]):
                 expected_bad.add((oid, key, n, len(rec), len(recs[0])))

@@ -1,4 +1,4 @@
-"""Model reports judged by their acceptance rules on held-out data."""
+"""Model reports checked by their acceptance rules on held-out data."""
 
 from pyspark.sql import functions as F
 
