@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import near_duplicates, passages, quality
+from landfall.llm import lines, near_duplicates, packing, passages, quality
 from landfall.llm.batches import stored
 
 
@@ -15,6 +15,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.assess_quality(docs, model).where("kept").select(*docs.columns)
 
 
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut runs of lines that an earlier document has already; documents left without lines go."""
+    return _with_text(lines.remove_repeated_lines(docs).where("n_lines > n_removed"), docs)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs)
@@ -24,15 +29,25 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand at several places; documents left without words go."""
-    cut = passages.remove_repeated_passages(docs)
-    cut = cut.where("n_words > n_removed").withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(*docs.columns)
+    return _with_text(passages.remove_repeated_passages(docs).where("n_words > n_removed"), docs)
+
+
+def _with_text(cut: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the length of the new text."""
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents into training sequences, related ones together."""
+    return packing.pack_related(docs)
 
 
 STAGES = [
     ("quality_rules", keep_good_quality),
+    ("repeated_lines", cut_repeated_lines),
     ("near_duplicates", keep_one_of_near_duplicates),
     ("repeated_passages", cut_repeated_passages),
+    ("packed_sequences", pack_sequences),
 ]
 
 

@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import words as w
-from landfall.llm.batches import CellSet, add_columns, stored, text_array
+from landfall.llm.batches import CellSet, stored
+from landfall.llm.cutting import cut_stretches, with_row_key
 
 #: Cells in each of the two rows of the sketch, as a power of two: 16 MB of bits for each row.
 SKETCH_BITS = 27
@@ -102,6 +102,15 @@ def _suspects(texts: DataFrame, size: int, sketch: list[CellSet]) -> DataFrame:
     return texts.mapInArrow(run, "row_key long, start int, window long")
 
 
+def _words(texts: w.Texts) -> tuple[w.Words, np.ndarray]:
+    """Words, each with the white space up to the next word of its text."""
+    found = w.split(texts)
+    until = np.append(found.starts[1:], len(texts.data))
+    some = found.counts() > 0
+    until[found.bounds[1:][some] - 1] = texts.offsets[1:][some]
+    return found, until
+
+
 def remove_repeated_passages(documents: DataFrame, *, size: int = 35) -> DataFrame:
     """Cut every word that a repeated window of ``size`` words covers, first copies included.
 
@@ -110,48 +119,12 @@ def remove_repeated_passages(documents: DataFrame, *, size: int = 35) -> DataFra
     are replaced. White space between the kept words stays. Null text has no words and stays null.
     Rows that repeat a document are further places where its words stand, so all are cut.
     """
-    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = with_row_key(documents)
     texts = keyed.select("row_key", "text")
     suspects = _suspects(texts, size, _sketch(texts, size))
     repeated = suspects.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    starts = suspects.join(repeated, "window", "left_semi").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
-
-    def begin():
-        return lambda batch: _cut(batch, size)
-
-    cut = add_columns(keyed.join(starts, "row_key", "left"), "text string, n_words long, n_removed long", begin)
-    order = [c for c in documents.columns if c not in ("n_words", "n_removed")] + ["n_words", "n_removed"]
-    return cut.select(*order)
-
-
-def _cut(batch: pa.RecordBatch, size: int) -> list:
-    """Text without the covered words, and the numbers of words and of removed words."""
-    lengths = batch["starts"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    marked = batch["starts"].flatten().to_numpy(zero_copy_only=False)
-    first = np.concatenate([[0], np.cumsum(lengths)])
-    kept, total, gone = [], [], []
-    for part in w.texts_of(batch["text"]):
-        found = w.split(part)
-        rows = slice(part.first, part.first + len(part))
-        own = marked[first[rows.start] : first[rows.stop]] + np.repeat(found.bounds[:-1], lengths[rows])
-        removed = w.covered(own, size, len(found.starts))
-        # A removed word goes together with the white space up to the next word of its text.
-        until = np.append(found.starts[1:], len(part.data))
-        last = found.bounds[1:][found.counts() > 0] - 1
-        until[last] = part.offsets[1:][found.counts() > 0]
-        steps = np.zeros(len(part.data) + 1, dtype=np.int8)
-        np.add.at(steps, found.starts[removed], 1)
-        np.subtract.at(steps, until[removed], 1)
-        keep = np.cumsum(steps[:-1], dtype=np.int8) == 0
-        sizes = part.count(keep)
-        kept.append(text_array(part.data[keep], np.concatenate([[0], np.cumsum(sizes)])))
-        total.append(found.counts())
-        gone.append(np.bincount(found.text_of()[removed], minlength=len(part)))
-    text = pa.concat_arrays(kept) if kept else pa.array([], pa.string())
-    if batch["text"].null_count:
-        text = pc.if_else(batch["text"].is_valid(), text, pa.scalar(None, pa.string()))
-    none = [np.zeros(0, np.int64)]
-    return [text, np.concatenate(total or none), np.concatenate(gone or none)]
+    marks = suspects.join(repeated, "window", "left_semi").select("row_key", "start")
+    return cut_stretches(keyed, marks, size, _words, "n_words", "n_removed")
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

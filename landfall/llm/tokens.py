@@ -23,42 +23,68 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Encoder:
-    """Encodes each distinct piece of text once.
+class PieceTable:
+    """Ids already worked out for pieces of text, found by the hash of a piece.
 
-    The tokenizer first splits a text into parts and encodes them on their own. A space before a
-    visible character always opens a part, and so does a sign after a letter. A text may thus be cut
-    there without any change in its ids. No cut is made before what may be Unicode white space.
+    A piece may have several answers; ``width`` of them are kept for each, one after another.
     """
 
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a document, their strings are plain text
-        self._forget()
+    def __init__(self, width: int = 1) -> None:
+        self.width = width
+        self.clear()
 
-    def _forget(self) -> None:
+    def clear(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.slots = np.zeros(0, dtype=np.int64)
         self.ends = np.zeros(1, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        slots = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(found))
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slot of each key, and which keys are known."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.slots[at], self.keys[at] == keys
+
+    def learn(self, keys: np.ndarray, answers: list[list[int]]) -> None:
+        slots = (len(self.ends) - 1) // self.width + np.arange(len(keys))
+        lengths = np.fromiter(map(len, answers), dtype=np.int64, count=len(answers))
+        flat = np.fromiter((i for ids in answers for i in ids), dtype=np.uint32, count=int(lengths.sum()))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum()))
         self.ids = np.concatenate([self.ids, flat])
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
-    def _known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), dtype=bool)
+    def gather(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given answers in a row, and the bounds between them."""
+        lengths = self.ends[answers + 1] - self.ends[answers]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.arange(total[-1]) + np.repeat(self.ends[answers] - total[:-1], lengths)], total
+
+
+def pieces_of(texts: w.Texts, cut: np.ndarray) -> w.Words:
+    """Pieces of the texts, each from one flagged byte to the next."""
+    flags = np.append(cut, True)
+    flags[texts.offsets] = True
+    edges = np.flatnonzero(flags)
+    return w.Words(edges[:-1], edges[1:], np.searchsorted(edges[:-1], texts.offsets))
+
+
+class Encoder:
+    """Encodes each distinct piece of text once.
+
+    The tokenizer first splits a text into parts and encodes them on their own. A space before a
+    visible character always opens a part, and so does a sign after a letter. A text may thus be cut
+    there without any change in its ids. No cut is made before what may be Unicode white space.
+    """
+
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # in a document, their strings are plain text
+        self.table = PieceTable()
 
     def encode(self, column: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each has; ``end`` closes every text."""
@@ -74,30 +100,23 @@ class Encoder:
 
     def _encode(self, texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
         data = texts.data
-        cut = np.zeros(len(data) + 1, dtype=bool)
-        if len(data):
-            cut[: len(data) - 1] = (data[:-1] == 32) & ~_NOT_AFTER_CUT[data[1:]]
-            cut[1 : len(data)] |= _LETTERS[data[:-1]] & _SIGNS[data[1:]]
-        cut[texts.offsets] = True
-        edges = np.flatnonzero(cut)
-        if len(edges) < 2:
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        starts, ends = edges[:-1], edges[1:]
-        found = w.Words(starts, ends, np.searchsorted(starts, texts.offsets))
+        cut = np.zeros(len(data), dtype=bool)
+        cut[:-1] = (data[:-1] == 32) & ~_NOT_AFTER_CUT[data[1:]]
+        cut[1:] |= _LETTERS[data[:-1]] & _SIGNS[data[1:]]
+        found = pieces_of(texts, cut)
         keys, first, piece = np.unique(w.word_hashes(texts, found), return_index=True, return_inverse=True)
-        at, known = self._known(keys)
+        slots, known = self.table.find(keys)
         if not known.all():
-            if len(self.keys) > REMEMBERED:
-                self._forget()
+            if len(self.table.keys) > REMEMBERED:
+                self.table.clear()
                 known[:] = False
             raw, new = data.tobytes(), first[~known]
-            self._learn(keys[~known], [raw[a:b].decode() for a, b in zip(starts[new], ends[new], strict=True)])
-            at, _ = self._known(keys)
-        slots = self.slots[at][piece]
-        lengths = self.ends[slots + 1] - self.ends[slots]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        take = np.arange(total[-1]) + np.repeat(self.ends[slots] - total[:-1], lengths)
-        return self.ids[take].astype(np.uint32), np.diff(total[found.bounds])
+            strings = [raw[a:b].decode() for a, b in zip(found.starts[new], found.ends[new], strict=True)]
+            answers = self.tokenizer.encode_batch(strings, add_special_tokens=False)
+            self.table.learn(keys[~known], [e.ids for e in answers])
+            slots, _ = self.table.find(keys)
+        ids, bounds = self.table.gather(slots[piece])
+        return ids, np.diff(bounds[found.bounds])
 
 
 @lru_cache(maxsize=1)
