@@ -102,7 +102,7 @@ class Segmenter:
         keys, first, piece = np.unique(w.word_hashes(texts, found), return_index=True, return_inverse=True)
         slots, known = self.table.find(keys)
         if not known.all():
-            if len(self.table.keys) > REMEMBERED // self.n:
+            if len(self.table.keys) > REMEMBERED // (2 * self.n):
                 self.table.clear()
                 self.scores, known[:] = self.scores[:0], False
             raw, new, answers = texts.data.tobytes(), first[~known], []
