@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV record: quoted runs (which may hold line ends), unquoted runs, a lone CR, or a stray quote.
-_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++|\r(?!\n)|")*+'
+# One CSV record: fields between commas. Only a quote at the start of a field opens a quoted part,
+# which may hold commas and line ends; any other quote is an ordinary character.
+_PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
+_ONE = r'(?:"(?:[^"]++|"")*+"' + _PLAIN + "|" + _PLAIN + ")"
+_RECORD = _ONE + "(?:," + _ONE + ")*+"
 _RECORDS = "(" + _RECORD + r")\r?\n"
 # One field within a record, captured raw (still quoted).
 _FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'

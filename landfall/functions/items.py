@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ITEM_TYPE = "map<string,map<string,string>>"
+TAG_TYPE = "map<string,string>"
 KEY_ATTRIBUTE = "Id"
 
 # Tag each known attribute must carry; memo may also be NULL.
@@ -28,8 +28,13 @@ EXPECTED_TAGS = {
 
 
 def parse_item(item: Column) -> Column:
-    """Parsed item, or null when the text is not a JSON object of tagged attributes."""
-    return F.from_json(item, ITEM_TYPE)
+    """Parsed item, or null when the text is not one JSON object and nothing else.
+
+    An attribute without a type tag is null in the map; the others keep their values.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1
+    attributes = F.from_json(item, "map<string,string>")
+    return F.when(alone, F.transform_values(attributes, lambda _, tagged: F.from_json(tagged, TAG_TYPE)))
 
 
 def attribute(parsed: Column, name: str) -> Column:

@@ -94,7 +94,7 @@ def csv_header_check(objects: DataFrame) -> DataFrame:
     )
     heads = object_headers(files, keep=("object_key",))
     prefix = F.when(F.col("object_key").startswith(USER_PREFIX), F.lit(USER_PREFIX)).otherwise(F.lit(STORE_MASTER_PREFIX))
-    return heads.groupBy(prefix.alias("prefix"), F.array_join("header", ",").alias("header")).agg(
+    return heads.groupBy(prefix.alias("prefix"), F.array_join("header", ",", "").alias("header")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("records").cast("bigint").alias("records")
     )
 

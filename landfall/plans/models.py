@@ -103,6 +103,7 @@ def run_store_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return store_profile_clusters(load_table(spark, tables_dir, "visit_hours"))
 
 
+TRAIN_START = "2019-05-06"
 TRAIN_END = "2019-05-19"
 FORECAST_START = "2019-05-20"
 FORECAST_END = "2019-05-26"
@@ -118,7 +119,7 @@ def visit_forecast_week3(visit_hours: DataFrame) -> DataFrame:
     third week are forecast.
     """
     h = hourly_visits(clean_visits(visit_hours)).withColumn("weekday", F.dayofweek("visit_date"))
-    train = h.where(F.col("visit_date") <= F.lit(TRAIN_END).cast("date"))
+    train = h.where(F.col("visit_date").between(F.lit(TRAIN_START).cast("date"), F.lit(TRAIN_END).cast("date")))
     target = h.where(F.col("visit_date").between(F.lit(FORECAST_START).cast("date"), F.lit(FORECAST_END).cast("date")))
     train_days = train.groupBy("store").agg(F.countDistinct("visit_date").alias("days"))
     hour_mean = (
@@ -180,7 +181,9 @@ def store_type_from_profile(visit_hours: DataFrame, store_master: DataFrame, *,
 
     profiles = weekly_profiles(visit_hours).withColumn("volume", F.log1p("daily_visits"))
     labels = store_dimension(store_master, ["store_type"])
-    data = profiles.join(labels, "store", "left").withColumn("held_out", F.substring("store", -1, 1).isin("0", "5"))
+    data = profiles.join(labels, "store", "left").withColumn(
+        "held_out", F.col("store_type").isNotNull() & F.substring("store", -1, 1).isin("0", "5")
+    )
     data = VectorAssembler(inputCols=["profile", "volume"], outputCol="features").transform(data).checkpoint()
     train = data.where(F.col("store_type").isNotNull() & ~F.col("held_out"))
     indexer = StringIndexer(inputCol="store_type", outputCol="label", stringOrderType="alphabetAsc").fit(train)

@@ -81,13 +81,13 @@ FROM totals JOIN master m USING (store) WHERE m.floor_area_sqm > 0"""
 def orphan_store_codes(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     c = clean_visits(visit_hours)
     known = store_master.select(store_key(F.col("store_code")).alias("store"))
-    orphans = c.join(known, "store", "left_anti")
-    return orphans.groupBy("store").agg(
+    totals = c.groupBy("store").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("visit_count").alias("visits"),
         F.min("visit_date").alias("first_date"),
         F.max("visit_date").alias("last_date"),
     )
+    return totals.join(known, "store", "left_anti")
 
 
 ORPHAN_STORE_CODES_SQL = CLEAN_VISITS_CTE + """
@@ -96,9 +96,14 @@ SELECT store, count(*) AS rows, sum(visit_count) AS visits, min(visit_date) AS f
 FROM clean WHERE store NOT IN (SELECT upper(trim(store_code)) FROM store_master) GROUP BY store"""
 
 
+def _per_day(visit_hours: DataFrame) -> DataFrame:
+    """Counts summed per store and day, so that a busy store brings few rows into a join."""
+    return clean_visits(visit_hours).groupBy("store", "visit_date").agg(F.sum("visit_count").alias("visit_count"))
+
+
 def closed_store_visits(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     closed = store_dimension(store_master, ["close_date"]).where(F.col("close_date").isNotNull())
-    after = clean_visits(visit_hours).join(closed, "store").where(F.col("visit_date") >= F.col("close_date"))
+    after = _per_day(visit_hours).join(closed, "store").where(F.col("visit_date") >= F.col("close_date"))
     return after.groupBy("store", "close_date").agg(
         F.sum("visit_count").alias("visits_after"),
         F.min("visit_date").alias("first_date_after"),
@@ -116,7 +121,7 @@ WHERE m.close_date IS NOT NULL AND visit_date >= m.close_date GROUP BY store, m.
 def prefecture_daily_rollup(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     """Totals per (prefecture, day), per prefecture and overall, as one grouping-sets aggregate."""
     dim = store_dimension(store_master, ["prefecture"])
-    rows = clean_visits(visit_hours).join(dim, "store", "left").withColumn(
+    rows = _per_day(visit_hours).join(dim, "store", "left").withColumn(
         "prefecture", F.coalesce(F.col("prefecture"), F.lit("(unknown)"))
     )
     rolled = rows.rollup("prefecture", "visit_date").agg(

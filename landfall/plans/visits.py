@@ -495,7 +495,7 @@ def gate_health(visit_hours: DataFrame) -> DataFrame:
     return p.groupBy("gate_id").agg(
         F.min("store").alias("store"),
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("day", "hour").alias("slots"),
+        F.countDistinct("day", F.trim("visit_hour").try_cast("int")).alias("slots"),
         F.count(F.when(F.col("visit_count").isNull(), 1)).alias("null_counts"),
         F.count(F.when(F.col("visit_count") < 0, 1)).alias("error_counts"),
         F.count(F.when(F.col("visit_count") == 0, 1)).alias("zero_rows"),
@@ -504,7 +504,8 @@ def gate_health(visit_hours: DataFrame) -> DataFrame:
 
 
 GATE_HEALTH_SQL = CLEAN_VISITS_CTE + """
-SELECT gate_id, min(s) AS store, count(*) AS rows, count(DISTINCT (d, h)) FILTER (WHERE d IS NOT NULL AND h IS NOT NULL) AS slots,
+SELECT gate_id, min(s) AS store, count(*) AS rows, count(DISTINCT (d, TRY_CAST(trim(visit_hour) AS INTEGER)))
+         FILTER (WHERE d IS NOT NULL AND TRY_CAST(trim(visit_hour) AS INTEGER) IS NOT NULL) AS slots,
        count(*) FILTER (WHERE visit_count IS NULL) AS null_counts,
        count(*) FILTER (WHERE visit_count < 0) AS error_counts,
        count(*) FILTER (WHERE visit_count = 0) AS zero_rows, max(visit_count) AS max_count
@@ -527,7 +528,7 @@ def stratified_visit_sample(visit_hours: DataFrame, *, fraction: float = 0.01, s
     position in its file, so copies are drawn independently and reruns keep the same rows.
     Every store (trimmed, upper-cased code) is sampled at the same rate."""
     cols = [F.col(c) for c in RAW_COLUMNS]
-    position = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    position = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     draw = F.pmod(F.xxhash64(F.lit(seed), *cols, *position), F.lit(1 << 40)) / float(1 << 40)
     return visit_hours.where(draw < fraction).select(*RAW_COLUMNS)
 
@@ -560,10 +561,10 @@ def run_visit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_hourly_store_visits(visit_hours: DataFrame, database: str, table: str, path: str) -> DataFrame:
     """Rebuild the hourly visits-per-store table and write it as a catalog table; returns the
     table read through the catalog."""
-    from landfall.sinks.catalog import write_table
+    from landfall.sinks.catalog import replace_table
     from landfall.sources.catalog import read_table
 
-    write_table(hourly_store_visits(visit_hours), database, table, path=path)
+    replace_table(hourly_store_visits(visit_hours), database, table, path=path)
     return read_table(visit_hours.sparkSession, database, table)
 
 
@@ -630,4 +631,4 @@ def run_approx_visit_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stratified_visit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stratified_visit_sample(load_table(spark, tables_dir, "visit_hours", spread=False))
+    return stratified_visit_sample(load_table(spark, tables_dir, "visit_hours"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -23,13 +24,15 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for job state and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every executor can
-    reach. Only when the session names none (a local test session) is a private folder created
-    and registered as the checkpoint directory.
+    reach. Only a session that runs in one process may name none; it gets a private folder. On a
+    cluster that would be a different disk on each machine, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="landfall-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -44,30 +47,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A table stored as one Parquet row group is read by a single task, and every row-wise step
-    before the first exchange (text parsing, JSON parsing) would then run on one core. When the
-    scan already has at least as many splits as the session's default parallelism, as any large
-    input does, the plan is returned unchanged and no exchange is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    # Round-robin references no column, so column pruning still reaches the scan; Spark sorts
-    # each input split first so a retried task deals out the same rows.
-    return df.repartition(cores)
-
-
-def load_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = True) -> DataFrame:
-    """Read one source table stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread`` (the default) a scan narrower than the session's parallelism is spread over
-    the cores; pass ``spread=False`` to keep the plain scan, e.g. to read file metadata columns.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_scan(df) if spread else df
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def register_tables(spark: SparkSession, tables_dir: str, names=SOURCE_TABLES) -> None:

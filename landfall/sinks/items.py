@@ -24,10 +24,10 @@ def upsert_items(
     own, because the base is read while the snapshot is written. Returns the written snapshot.
     """
     cols = [c for c in puts.columns]
-    checked = puts.withColumn(
-        "_key_ok",
-        F.when(F.greatest(*[F.col(k).isNull() for k in keys]), F.raise_error(F.lit("put with a null key"))),
-    ).drop("_key_ok")
+    present = {
+        k: F.coalesce(k, F.raise_error(F.lit(f"put with a null {k}")).cast(puts.schema[k].dataType)) for k in keys
+    }
+    checked = puts.withColumns(present)
     both = checked if base is None else base.select(*cols).unionByName(checked)
     values = [c for c in cols if c not in keys]
     snapshot = latest_per_key(both, list(keys), [F.col(order_by)], values)

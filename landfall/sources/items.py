@@ -86,7 +86,7 @@ def scan_items(
                 tag.isNotNull() & (tag != "S"),
                 F.raise_error(F.concat(F.lit(f"attribute {a} has tag "), tag)),
             ).otherwise(value)
-        cols.append(F.coalesce(checked, value).alias(a) if a == attributes[0] else value.alias(a))
+        cols.append(F.coalesce(checked, value).alias(a))
     return parsed.select(*cols)
 
 

@@ -16,6 +16,14 @@ from pyspark.sql import types as T
 from landfall.operators.keyed import latest_per_key
 
 
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """Parquet files as they land in a folder; a batch takes all new ones unless it is given a limit."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
+
+
 def epoch_writer(path: str):
     """A ``foreachBatch`` function that writes each batch under ``path/epoch=<id>``."""
 

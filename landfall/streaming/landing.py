@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from landfall.sources.landing import USER_PREFIX, align_columns, split_records, under_prefix
+from landfall.streaming.changelog import file_stream
 
 USER_STREAM_COLUMNS = ["id", "name", "address", "phone"]
 
 
 def start_landing_users(
-    spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, *, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, output: str, *, files_per_batch: int | None = None
 ) -> None:
-    objects = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    objects = file_stream(spark, source, schema, files_per_batch)
     users = under_prefix(objects, USER_PREFIX, (".csv",))
     rows = align_columns(split_records(users), USER_STREAM_COLUMNS, ("object_id", "object_key"))
     q = (

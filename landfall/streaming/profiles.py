@@ -3,7 +3,7 @@
 Two streaming queries share the put folder: one keeps, per (table_name, Id), the valid put with
 the largest ``put_id`` in Spark's state store (a ``max`` aggregate in update mode, so a repeated
 put changes nothing) and upserts changed keys into a change log; the other appends invalid puts
-to a quarantine, dropping copies that share a ``put_id`` within a day of ``put_at``.
+to a quarantine, however late they are; its reader drops copies that share a ``put_id``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.items import is_valid_item, item_key, parse_item
-from landfall.streaming.changelog import current_rows, epoch_writer
+from landfall.streaming.changelog import current_rows, epoch_writer, file_stream
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -34,21 +34,14 @@ def start_profile_snapshot(
     output: str,
     quarantine: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
-    puts = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    puts = file_stream(spark, source, schema, files_per_batch)
     parsed = puts.withColumn("_p", parse_item(F.col("item")))
     valid = parsed.where(is_valid_item(F.col("_p"))).withColumn("Id", item_key(F.col("_p")))
     state = valid.groupBy("table_name", "Id").agg(F.max(F.struct("put_id", "put_at", "item")).alias("w"))
     snapshot = state.select("table_name", "Id", "w.put_id", "w.put_at", "w.item")
-    invalid = (
-        parsed.where(~is_valid_item(F.col("_p")))
-        .drop("_p")
-        .withColumn("_at", F.col("put_at").cast("timestamp"))
-        .withWatermark("_at", "1 day")
-        .dropDuplicatesWithinWatermark(["put_id"])
-        .drop("_at")
-    )
+    invalid = parsed.where(~is_valid_item(F.col("_p"))).drop("_p")
     queries = [
         snapshot.writeStream.outputMode("update")
         .foreachBatch(epoch_writer(output))
@@ -67,3 +60,8 @@ def start_profile_snapshot(
 
 def profile_snapshot_table(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, output, ["table_name", "Id"], SNAPSHOT_SCHEMA)
+
+
+def quarantined_puts(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The invalid puts seen so far, one row for each ``put_id``."""
+    return spark.read.parquet(quarantine).dropDuplicates(["put_id"])

@@ -1,17 +1,10 @@
 """Hourly store visits maintained from a stream of gate counts.
 
-Counts land as files and are read in arrival order. Spark's streaming aggregate keeps, per
-gate-hour, the counted row under the cleaning rules (a ``min`` over latest arrival, larger count,
-smaller file), so a resend revises its gate-hour and a copy changes nothing. State lives in the
-state store, one small row per gate-hour, with no Python in the task.
-
-Each micro-batch writes the gate-hours it touched under ``epoch=<batch id>`` (replaced if the batch
-is replayed). The current hourly table takes the latest row of each gate-hour and sums per
-store-hour; both steps are aggregates whose partial step folds a busy store before the exchange.
-
-The watermark follows the hour's start with an allowance of ``retention``: a gate-hour's state is
-dropped once the newest hour seen is more than ``retention`` ahead, which bounds the state;
-``retention`` must exceed the latest a resend can arrive.
+Counts land as files. Each micro-batch finds, for the gate-hours it touches, the counted row among
+its own rows under the cleaning rules (a ``min`` over latest arrival, larger count, smaller file) and
+writes it under ``epoch=<batch id>``, which a replay overwrites. The same ``min`` over all batches
+gives the counted row of each gate-hour, so the order of arrival does not matter and no row is too
+late. Both steps are aggregates whose partial step folds a busy store before the exchange.
 """
 
 from __future__ import annotations
@@ -21,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.text import store_key
-from landfall.functions.visits import epoch_micros, hour_start, visit_day, visit_hour
-from landfall.operators.keyed import latest_per_key
+from landfall.functions.visits import epoch_micros, visit_day, visit_hour
+from landfall.streaming.changelog import epoch_writer, file_stream
 
 GATE_HOUR = ["store", "gate_id", "visit_date", "hour"]
 HOUR_KEY = ["store", "visit_date", "hour"]
@@ -48,11 +41,11 @@ def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
     )
 
 
-def _write_epoch(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-
-    return write
+def _winners(batch: DataFrame) -> DataFrame:
+    """The counted row of each gate-hour among the rows of one batch."""
+    return usable_counts(batch).groupBy("store", "gate_id", F.col("day").alias("visit_date"), "hour").agg(
+        F.min(F.struct("o_received", "o_count", "source_file", "late")).alias("w")
+    )
 
 
 def start_hourly_visits(
@@ -63,25 +56,15 @@ def start_hourly_visits(
     output: str,
     *,
     late_output: str | None = None,
-    retention: str = "30 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Start the streaming job over the files in ``source`` and run it until no file is left
     (``availableNow``), then return. Rerunning resumes from ``checkpoint``. With ``late_output``,
     raw rows that arrived more than 48 hours after their hour are also written there."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    usable = (
-        usable_counts(rows)
-        .withColumn("hour_start", hour_start(F.col("day"), F.col("hour")).cast("timestamp"))
-        .withWatermark("hour_start", retention)
-    )
-    winners = usable.groupBy("store", "gate_id", F.col("day").alias("visit_date"), "hour", "hour_start").agg(
-        F.min(F.struct("o_received", "o_count", "source_file", "late")).alias("w")
-    )
+    rows = file_stream(spark, source, schema, files_per_batch)
+    write = epoch_writer(output)
     queries = [
-        winners.drop("hour_start")
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_epoch(output))
+        rows.writeStream.foreachBatch(lambda batch, epoch: write(_winners(batch), epoch))
         .option("checkpointLocation", f"{checkpoint}/hourly")
         .trigger(availableNow=True)
         .start()
@@ -124,7 +107,7 @@ WINNER_SCHEMA = T.StructType(
 def current_hours(spark: SparkSession, output: str) -> DataFrame:
     """Per store-hour: visits, gates, on-time and late visits of the latest counted rows."""
     log = spark.read.schema(WINNER_SCHEMA).option("basePath", output).parquet(output)
-    latest = latest_per_key(log, GATE_HOUR, [F.col("epoch")], ["w"])
+    latest = log.groupBy(*GATE_HOUR).agg(F.min("w").alias("w"))
     count = -F.col("w.o_count")
     late = F.col("w.late")
     return latest.groupBy(*HOUR_KEY).agg(
@@ -132,6 +115,7 @@ def current_hours(spark: SparkSession, output: str) -> DataFrame:
         F.count(F.lit(1)).alias("gates"),
         F.sum(F.when(~late, count).otherwise(F.lit(0))).alias("on_time_visits"),
         F.sum(F.when(late, count).otherwise(F.lit(0))).alias("late_visits"),
+        F.max(-F.col("w.o_received")).alias("newest"),
     )
 
 
@@ -140,6 +124,15 @@ def hourly_visits_table(spark: SparkSession, output: str) -> DataFrame:
     return current_hours(spark, output).select(*HOUR_KEY, "visits", "gates")
 
 
-def late_visits_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current split of each store-hour: ``store, visit_date, hour, on_time_visits, late_visits``."""
-    return current_hours(spark, output).select(*HOUR_KEY, "on_time_visits", "late_visits")
+def late_visits_table(spark: SparkSession, output: str, *, ended: bool = False) -> DataFrame:
+    """Current split of each store-hour: ``store, visit_date, hour, on_time_visits, late_visits``.
+
+    An hour appears once its allowance of 48 hours has passed, judged by the newest arrival so far, or
+    when the stream has ``ended``. Later resends still revise both totals.
+    """
+    hours = current_hours(spark, output)
+    if not ended:
+        newest = hours.agg(F.max("newest")).first()[0]
+        closes = F.timestamp_add("HOUR", F.col("hour") + 1 + 48, F.col("visit_date").cast("timestamp_ntz"))
+        hours = hours.where(epoch_micros(closes) <= F.lit(newest))
+    return hours.select(*HOUR_KEY, "on_time_visits", "late_visits")

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from landfall.streaming.profiles import profile_snapshot_table, start_profile_snapshot
+from landfall.streaming.profiles import profile_snapshot_table, quarantined_puts, start_profile_snapshot
 from landfall.streaming.visits import hourly_visits_table, late_visits_table, start_hourly_visits
 
 VISIT_COLUMNS = "visit_date string, week_name string, visit_hour string, visit_count long, store_code string, " \
@@ -39,6 +39,19 @@ def test_hourly_visits_revise_and_restart(spark, scratch):
     assert spark.read.parquet(late).count() == 1
 
 
+def test_future_dated_row_drops_nothing(spark, scratch):
+    at = dt.datetime(2019, 5, 7, 1)
+    row = lambda day, n: (day, "Monday", "10", n, "S0000001", 1, "f.csv", at)
+    source, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    schema = spark.createDataFrame([], VISIT_COLUMNS).schema
+    for n, day in enumerate(["2029-05-06", "2019-05-06", "2019-05-05"]):
+        _drop(spark, [row(day, n + 1)], VISIT_COLUMNS, source, n)
+        start_hourly_visits(spark, source, schema, ck, out)
+    assert sorted(r.visits for r in hourly_visits_table(spark, out).collect()) == [1, 2, 3]
+    assert late_visits_table(spark, out).count() == 0  # no allowance has passed yet
+    assert late_visits_table(spark, out, ended=True).count() == 3
+
+
 PUT_COLUMNS = "put_id long, table_name string, put_at timestamp_ntz, item string"
 
 
@@ -54,4 +67,4 @@ def test_profile_snapshot_restarts_without_repeats(spark, scratch):
     _drop(spark, two, PUT_COLUMNS, source, 2)
     start_profile_snapshot(spark, source, schema, ck, out, bad)
     assert sorted((r.Id, r.put_id) for r in profile_snapshot_table(spark, out).collect()) == [("1", 4), ("2", 2)]
-    assert [r.put_id for r in spark.read.parquet(bad).collect()] == [3]
+    assert [r.put_id for r in quarantined_puts(spark, bad).collect()] == [3]
