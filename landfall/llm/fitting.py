@@ -33,4 +33,6 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], bytes]) -> byte
         yield pa.RecordBatch.from_pydict({"model": pa.array([fit(table)], pa.binary())})
 
     ordered = sample.repartition(1).sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(run, "model binary").first()["model"]
+    row = ordered.mapInArrow(run, "model binary").first()
+    # Spark runs no task at all for a sample that it knows to be empty.
+    return row["model"] if row else fit(EMPTY_SAMPLE)
