@@ -1,4 +1,3 @@
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +9,7 @@ from landfall.llm.tokens import Encoder, tokenizer_file
 ODD = [
     None, "", " ", "  two  spaces ", "a\n\n b \t c", "it's we'll 'quoted", "x　 y  z   w", "日本 語 テキスト", "é è",
     " <|endoftext|> mid<|endoftext|>", "tab\t word\r\n next", "a" * 5000, "0 1 22 333 , . !?", "\u0085 x \x1c y",
-]
+]
 
 
 def plain_ids(texts):

@@ -8,7 +8,7 @@ from landfall.llm.segmentation import Lattice, decode, encode_best, model_file
 TEXTS = [
     "a cat", "the the", "ab, c.", "Hello", "x", "é!", "日本", "a\nb", "  a ", "▁", "🦊", "it's 12", " ", "\t",
     None, "", "running over words, again and again " * 60,
-]
+]
 
 
 @pytest.fixture(scope="module")

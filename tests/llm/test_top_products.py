@@ -8,7 +8,7 @@ from landfall.llm import top_products as t
 def plain_top(rows, asked, k):
     """All products by brute force."""
     usable = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows
-              if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+              if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     out = set()
     for q, v in dict(usable).items():
         if asked(q):
