@@ -17,7 +17,6 @@ from landfall.session import fresh_dir, load_table
 from landfall.sources.landing import (
     STORE_MASTER_PREFIX,
     USER_PREFIX,
-    align_columns,
     current_versions,
     object_headers,
     read_landed_csv,

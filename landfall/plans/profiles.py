@@ -321,11 +321,12 @@ def member_profile_v2_mapping(kv_puts: DataFrame, mapping_rules: DataFrame) -> D
     rules = mappings_from_rules(mapping_rules, "export-member-profile-v2")
     state = item_state(kv_puts, PROFILE_TABLE)
     items = scan_items(state, [r[0] for r in rules])
-    return apply_mapping(items, rules)
+    # A member id is digits alone; signs and padding do not make a number of it.
+    return apply_mapping(items.withColumn("Id", F.when(F.col("Id").rlike(r"^[0-9]+\z"), F.col("Id"))), rules)
 
 
 MEMBER_PROFILE_V2_MAPPING_SQL = PUTS_CTE + f"""
-SELECT CASE WHEN regexp_full_match(trim(Id), '[+-]?[0-9]+') THEN TRY_CAST(trim(Id) AS BIGINT) END AS member_id,
+SELECT CASE WHEN regexp_full_match(Id, '[0-9]+') THEN TRY_CAST(Id AS BIGINT) END AS member_id,
        {_duck_attr('Column1')} AS name, {_duck_attr('Column3')} AS rank,
        CASE WHEN regexp_full_match(trim({_duck_attr('points')}), '[+-]?[0-9]+')
             THEN TRY_CAST(trim({_duck_attr('points')}) AS BIGINT) END AS points,

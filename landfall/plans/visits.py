@@ -22,7 +22,6 @@ from landfall.functions.visits import (
     WINDOW_HOURS,
     WINDOW_START,
     epoch_micros,
-    hour_start,
     visit_day,
     visit_hour,
     weekday_name,

@@ -2,7 +2,6 @@
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.sources.landing import object_headers, read_landed_csv, split_records
 
