@@ -20,6 +20,7 @@ _PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
 _ONE = r'(?:"(?:[^"]++|"")*+"' + _PLAIN + "|" + _PLAIN + ")"
 _RECORD = _ONE + "(?:," + _ONE + ")*+"
 _RECORDS = "(" + _RECORD + r")\r?\n"
+_LINES = "\ufeff?" + _RECORD + r"\r?\n"
 # One field within a record, captured raw (still quoted).
 _FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)^"(.*)"$'
@@ -61,3 +62,15 @@ def field_by_name(header: Column, fields: Column, name: str) -> Column:
     """
     position = F.array_position(header, F.lit(name)).cast("int")
     return F.get(fields, position - 1)
+
+
+def csv_lines(body: Column) -> Column:
+    """``array<string>`` of records (header first) as they stand in the text, with their line ends and
+    a byte-order mark. Joined together they give ``body`` again."""
+    ended = body.endswith("\n")
+    lines = F.regexp_extract_all(F.when(ended, body).otherwise(F.concat(body, F.lit("\n"))), F.lit(_LINES), 0)
+    last = F.element_at(lines, -1)
+    open_end = F.concat(F.slice(lines, 1, F.size(lines) - 1), F.array(F.substring(last, F.lit(1), F.length(last) - 1)))
+    return F.when(F.coalesce(F.length(body), F.lit(0)) == 0, F.array().cast("array<string>")).otherwise(
+        F.when(ended, lines).otherwise(open_end)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.visits import weekday_name
-from landfall.plans.visits import CLEAN_VISITS_CTE, clean_visits, hourly_visits
+from landfall.plans.visits import CLEAN_VISITS_CTE, visit_counts, hourly_visits
 from landfall.session import load_table
 
 
@@ -18,7 +18,7 @@ def visit_anomaly_flags(visit_hours: DataFrame) -> DataFrame:
     A (store, weekday, hour) group holds one value per date of that weekday in the window (three
     for a 21-day window), so collecting each group's values is bounded.
     """
-    h = hourly_visits(clean_visits(visit_hours)).withColumn("weekday", weekday_name(F.col("visit_date")))
+    h = hourly_visits(visit_counts(visit_hours)).withColumn("weekday", weekday_name(F.col("visit_date")))
     peers = Window.partitionBy("store", "weekday", "hour")
     with_peers = h.withColumn("_all", F.collect_list(F.struct("visit_date", "visits")).over(peers))
     others = F.array_sort(
@@ -65,7 +65,7 @@ def weekly_profiles(visit_hours: DataFrame) -> DataFrame:
     """
     from pyspark.ml.functions import array_to_vector
 
-    h = hourly_visits(clean_visits(visit_hours))
+    h = hourly_visits(visit_counts(visit_hours))
     slot = ((F.dayofweek("visit_date") + 5) % 7) * 24 + F.col("hour")
     per_slot = h.groupBy("store", slot.alias("slot")).agg(F.sum("visits").alias("v"))
     days = h.groupBy("store").agg(F.countDistinct("visit_date").alias("days"))
@@ -118,7 +118,7 @@ def visit_forecast_week3(visit_hours: DataFrame) -> DataFrame:
     event spike or silent gate from carrying over. Only store-hours with counted rows in the
     third week are forecast.
     """
-    h = hourly_visits(clean_visits(visit_hours)).withColumn("weekday", F.dayofweek("visit_date"))
+    h = hourly_visits(visit_counts(visit_hours)).withColumn("weekday", F.dayofweek("visit_date"))
     train = h.where(F.col("visit_date").between(F.lit(TRAIN_START).cast("date"), F.lit(TRAIN_END).cast("date")))
     target = h.where(F.col("visit_date").between(F.lit(FORECAST_START).cast("date"), F.lit(FORECAST_END).cast("date")))
     train_days = train.groupBy("store").agg(F.countDistinct("visit_date").alias("days"))
@@ -155,7 +155,7 @@ def visit_forecast_week3(visit_hours: DataFrame) -> DataFrame:
 def forecast_error(forecast: DataFrame, visit_hours: DataFrame) -> DataFrame:
     """Weighted absolute error of a week-3 forecast and of repeating the value seven days
     earlier (0 when absent), as one row ``model_wae, naive_wae``."""
-    h = hourly_visits(clean_visits(visit_hours))
+    h = hourly_visits(visit_counts(visit_hours))
     actual = h.select("store", "visit_date", "hour", F.col("visits").alias("actual"))
     naive = h.select("store", F.date_add("visit_date", 7).alias("visit_date"), "hour", F.col("visits").alias("naive"))
     rows = forecast.join(actual, ["store", "visit_date", "hour"]).join(naive, ["store", "visit_date", "hour"], "left")

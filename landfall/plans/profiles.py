@@ -22,9 +22,9 @@ from landfall.functions.items import (
     whole_number,
 )
 from landfall.functions.text import trim_spaces
-from landfall.operators.keyed import previous_in_sequence
-from landfall.session import load_table
-from landfall.sources.items import item_state, parsed_puts, valid_puts
+from landfall.operators.keyed import previous_in_sequence, rank_in_sequence
+from landfall.session import fresh_dir, load_table
+from landfall.sources.items import invalid_puts, item_state, parsed_puts, valid_puts
 
 PROFILE_TABLE = "member-profile"
 SNAPSHOT_CUTOFF = "2019-05-16 00:00:00"
@@ -63,7 +63,7 @@ def parse_profile_items(kv_puts: DataFrame) -> DataFrame:
     """One row per put: its key and main attributes as plain text, and whether it is valid."""
     p = parsed_puts(kv_puts)
     cols = [F.when(F.col("valid"), attribute_text(F.col("parsed"), a)).alias(a) for a in PARSED_ATTRIBUTES]
-    return p.select("put_id", "table_name", *cols, "valid")
+    return p.select("put_id", "table_name", *cols, "valid").distinct()
 
 
 PARSE_PROFILE_ITEMS_SQL = PUTS_CTE + "SELECT put_id, table_name, " + ", ".join(
@@ -92,7 +92,19 @@ def kv_item_validation(kv_puts: DataFrame) -> DataFrame:
     odd = attrs.where(
         allowed.isNull() | tag.isNull() | ~F.array_contains(allowed, tag) | (F.size("tags") != 1)
     ).select("put_id", "Id", F.lit("unexpected_tag").alias("problem"), "attribute")
-    return whole.unionByName(odd)
+    return whole.unionByName(odd).distinct()
+
+
+def check_items(kv_puts: DataFrame, report: str, quarantine: str, *, fail: bool = False) -> DataFrame:
+    """Write the problems of logged items to ``report`` and the puts that have them to ``quarantine``,
+    both new folders. With ``fail``, any problem then stops the load. Returns the report."""
+    spark = kv_puts.sparkSession
+    kv_item_validation(kv_puts).write.parquet(report)
+    problems = spark.read.parquet(report)
+    kv_puts.join(problems.select("put_id").distinct(), "put_id", "left_semi").write.parquet(quarantine)
+    if fail and not problems.isEmpty():
+        raise ValueError(f"items with problems, listed in {report}")
+    return problems
 
 
 def _duck_expected_tags() -> str:
@@ -116,12 +128,13 @@ def kv_item_history(kv_puts: DataFrame) -> DataFrame:
     """Per (table_name, Id): puts, first and last put time, and how many distinct attribute sets
     its valid puts had. Invalid puts are counted under a null Id."""
     p = parsed_puts(kv_puts)
-    key_set = F.when(F.col("valid"), F.array_sort(F.map_keys("parsed")))
-    return p.groupBy("table_name", F.when(F.col("valid"), F.col("Id")).alias("Id")).agg(
+    key_set = F.when(F.col("valid"), F.array_sort(F.map_keys("parsed"))).alias("attributes")
+    puts = p.select("put_id", "put_at", "table_name", F.when(F.col("valid"), F.col("Id")).alias("Id"), key_set).distinct()
+    return puts.groupBy("table_name", "Id").agg(
         F.count(F.lit(1)).alias("puts"),
         F.min("put_at").alias("first_put_at"),
         F.max("put_at").alias("last_put_at"),
-        F.countDistinct(key_set).alias("attribute_sets"),
+        F.countDistinct("attributes").alias("attribute_sets"),
     )
 
 
@@ -131,6 +144,41 @@ SELECT table_name, Id, count(DISTINCT put_id) AS puts, min(put_at) AS first_put_
 FROM v GROUP BY table_name, Id"""
 
 
+HISTORY_ATTRIBUTES = ["Column1", "Column2", "Column3", "points", "active"]
+
+
+def member_profile_history(kv_puts: DataFrame) -> DataFrame:
+    """A slowly changing dimension of the member-profile items: one row for each valid put, with its
+    ``version`` within the Id and the period ``valid_from`` to ``valid_to`` in which it was the item.
+
+    A put replaces the whole item, so an attribute that it lacks is null. The next version is found by
+    a join on (Id, version), which spreads an Id with very many puts over all tasks.
+    """
+    texts = [attribute_text(F.col("parsed"), a).alias(a) for a in HISTORY_ATTRIBUTES]
+    puts = valid_puts(kv_puts).where(F.col("table_name") == PROFILE_TABLE).select("Id", "put_id", "put_at", *texts).distinct()
+    chunk = F.floor(F.col("put_id") / (1 << 20))
+    ranked = rank_in_sequence(puts.checkpoint(), ["Id"], [F.col("put_id")], chunk, rank_col="version")
+    then = ranked.select("Id", (F.col("version") - 1).alias("version"), F.col("put_at").alias("valid_to"), F.lit(True).alias("later"))
+    return ranked.join(then, ["Id", "version"], "left").select(
+        "Id", F.col("version").cast("bigint").alias("version"), "put_id", F.col("put_at").alias("valid_from"), "valid_to",
+        F.col("later").isNull().alias("is_current"), *HISTORY_ATTRIBUTES,
+    )
+
+
+MEMBER_PROFILE_HISTORY_SQL = PUTS_CTE + f"""
+SELECT Id, row_number() OVER w AS version, put_id, put_at AS valid_from, lead(put_at) OVER w AS valid_to,
+       lead(put_id) OVER w IS NULL AS is_current, {", ".join(f"{_duck_attr(a)} AS {a}" for a in HISTORY_ATTRIBUTES)}
+FROM valid WHERE table_name = 'member-profile' WINDOW w AS (PARTITION BY Id ORDER BY put_id)"""
+
+
+def run_member_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dimension, and beside it the invalid puts; returns the dimension as written."""
+    work, puts = fresh_dir(spark, "profile-history"), load_table(spark, tables_dir, "kv_puts")
+    invalid_puts(puts).write.parquet(f"{work}/invalid_puts")
+    member_profile_history(puts).write.parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
+
+
 def kv_attribute_inventory(kv_puts: DataFrame) -> DataFrame:
     state = profile_state(kv_puts)
     total = state.agg(F.count(F.lit(1)).alias("_ids"))
@@ -159,7 +207,7 @@ def _with_previous(valid: DataFrame) -> DataFrame:
 def kv_attribute_drops(kv_puts: DataFrame) -> DataFrame:
     """Attributes a put removed: present in the key's previous valid put, absent from this one."""
     # Parsed once and checkpointed: the lookup below reads it three times.
-    valid = valid_puts(kv_puts).select("table_name", "Id", "put_id", F.map_keys("parsed").alias("keys")).checkpoint()
+    valid = valid_puts(kv_puts).select("table_name", "Id", "put_id", F.map_keys("parsed").alias("keys")).distinct().checkpoint()
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
     prev = valid.select(F.col("put_id").alias("prev_put_id"), F.col("keys").alias("prev_keys"))
     joined = linked.join(prev, "prev_put_id")
@@ -268,6 +316,7 @@ def rank_transitions(kv_puts: DataFrame) -> DataFrame:
             "put_id",
             F.coalesce(attribute_text(F.col("parsed"), "Column3"), F.lit("(none)")).alias("rank"),
         )
+        .distinct()
         .checkpoint()
     )
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
@@ -290,7 +339,7 @@ FROM pairs WHERE n > 1 GROUP BY from_rank, to_rank"""
 def heavy_hitter_profile_ids(kv_puts: DataFrame, *, min_share: float = 0.01) -> DataFrame:
     """Ids that receive at least ``min_share`` of all valid puts, with their put counts. Counts are
     exact: a partial count per task, one exchange, and a one-row total."""
-    valid = valid_puts(kv_puts)
+    valid = valid_puts(kv_puts).select("put_id", "Id").distinct()
     per_id = valid.groupBy("Id").agg(F.count(F.lit(1)).alias("approx_puts"))
     total = valid.agg(F.count(F.lit(1)).alias("_all"))
     return (
@@ -308,7 +357,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM valid)"""
 def approx_distinct_members_per_day(kv_puts: DataFrame, *, rsd: float = 0.01) -> DataFrame:
     """Puts and estimated distinct Ids per (table_name, day), from HyperLogLog++ sketches that
     merge across tasks (relative standard deviation ``rsd``)."""
-    valid = valid_puts(kv_puts)
+    valid = valid_puts(kv_puts).select("put_id", "put_at", "table_name", "Id").distinct()
     return valid.groupBy("table_name", F.to_date("put_at").alias("day")).agg(
         F.count(F.lit(1)).alias("puts"), F.approx_count_distinct("Id", rsd).alias("approx_ids")
     )
@@ -344,7 +393,8 @@ def run_parse_profile_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_kv_item_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kv_item_validation(load_table(spark, tables_dir, "kv_puts"))
+    work = fresh_dir(spark, "item-check")
+    return check_items(load_table(spark, tables_dir, "kv_puts"), f"{work}/problems", f"{work}/quarantine")
 
 
 def run_kv_item_history(spark: SparkSession, tables_dir: str) -> DataFrame:

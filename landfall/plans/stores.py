@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from landfall.functions.text import store_key
 from landfall.functions.visits import weekday_name
 from landfall.operators.keyed import latest_per_key, top_k_per_group
-from landfall.plans.visits import CLEAN_VISITS_CTE, clean_visits, daily_visits
+from landfall.plans.visits import CLEAN_VISITS_CTE, daily_visits, hourly_visits, visit_counts
 from landfall.session import fresh_dir, load_table
 from landfall.sinks.files import read_partitioned, write_partitioned
 
@@ -44,7 +44,7 @@ def store_totals(clean: DataFrame) -> DataFrame:
 
 
 def top_stores_by_prefecture(visit_hours: DataFrame, store_master: DataFrame, *, k: int = 10) -> DataFrame:
-    totals = store_totals(clean_visits(visit_hours)).join(store_dimension(store_master, ["prefecture"]), "store")
+    totals = store_totals(visit_counts(visit_hours)).join(store_dimension(store_master, ["prefecture"]), "store")
     ranked = top_k_per_group(
         totals.select("prefecture", "store", "total_visits"),
         ["prefecture"],
@@ -63,7 +63,7 @@ SELECT prefecture, CAST(rank AS INTEGER) AS rank, store, total_visits FROM (
 
 def visits_per_floor_area(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
     dim = store_dimension(store_master, ["store_type", "floor_area_sqm"])
-    totals = store_totals(clean_visits(visit_hours)).join(dim, "store")
+    totals = store_totals(visit_counts(visit_hours)).join(dim, "store")
     return totals.where(F.col("floor_area_sqm") > 0).select(
         "store",
         "store_type",
@@ -78,8 +78,43 @@ SELECT store, m.store_type, total_visits, m.floor_area_sqm, total_visits / m.flo
 FROM totals JOIN master m USING (store) WHERE m.floor_area_sqm > 0"""
 
 
+#: Visits per square metre and hour above which a store of a format needs more staff.
+CAPACITY_LIMITS = {"supermarket": 0.2, "convenience": 0.3, "drugstore": 0.3, "department": 0.1, "outlet": 0.1}
+
+
+def store_hour_capacity_alerts(visit_hours: DataFrame, store_master: DataFrame, *, limits=CAPACITY_LIMITS) -> DataFrame:
+    """Store-hours with more visits per square metre than ``limits`` allows for the store's format.
+
+    Stores without a master row, a format in ``limits`` or a finite floor area above 0 raise no alert.
+    """
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    area = F.col("floor_area_sqm")
+    dim = (
+        store_dimension(store_master, ["store_type", "floor_area_sqm"])
+        .withColumn("max_per_sqm", F.try_element_at(limit, F.col("store_type")))
+        .where(F.col("max_per_sqm").isNotNull() & (area > 0) & (area < float("inf")))
+    )
+    hours = hourly_visits(visit_counts(visit_hours)).join(dim, "store")
+    return (
+        hours.withColumn("visits_per_sqm", F.col("visits") / area)
+        .where("visits_per_sqm > max_per_sqm")
+        .select("store", "visit_date", "hour", "store_type", "visits", "visits_per_sqm", "max_per_sqm")
+    )
+
+
+STORE_HOUR_CAPACITY_ALERTS_SQL = CLEAN_VISITS_CTE + MASTER_CTE + f"""
+, limits(store_type, max_per_sqm) AS (VALUES {", ".join(f"('{t}', CAST({x} AS DOUBLE))" for t, x in CAPACITY_LIMITS.items())})
+SELECT store, visit_date, hour, store_type, CAST(v AS BIGINT) AS visits, v / floor_area_sqm AS visits_per_sqm, max_per_sqm
+FROM hourly JOIN master USING (store) JOIN limits USING (store_type)
+WHERE floor_area_sqm > 0 AND isfinite(floor_area_sqm) AND v / floor_area_sqm > max_per_sqm"""
+
+
+def run_store_hour_capacity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_hour_capacity_alerts(load_table(spark, tables_dir, "visit_hours"), load_table(spark, tables_dir, "store_master"))
+
+
 def orphan_store_codes(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     known = store_master.select(store_key(F.col("store_code")).alias("store"))
     totals = c.groupBy("store").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -98,7 +133,7 @@ FROM clean WHERE store NOT IN (SELECT upper(trim(store_code)) FROM store_master)
 
 def _per_day(visit_hours: DataFrame) -> DataFrame:
     """Counts summed per store and day, so that a busy store brings few rows into a join."""
-    return clean_visits(visit_hours).groupBy("store", "visit_date").agg(F.sum("visit_count").alias("visit_count"))
+    return visit_counts(visit_hours).groupBy("store", "visit_date").agg(F.sum("visit_count").alias("visit_count"))
 
 
 def closed_store_visits(visit_hours: DataFrame, store_master: DataFrame) -> DataFrame:
@@ -145,7 +180,7 @@ def store_type_weekday_cube(visit_hours: DataFrame, store_master: DataFrame) ->
     """Average daily visits per store by store type and weekday, with every subtotal (cube)."""
     dim = store_dimension(store_master, ["store_type"])
     days = (
-        daily_visits(clean_visits(visit_hours))
+        daily_visits(visit_counts(visit_hours))
         .join(dim, "store", "left")
         .select(
             F.coalesce(F.col("store_type"), F.lit("(none)")).alias("store_type"),

@@ -39,6 +39,7 @@ RAW_COLUMNS = [
     "received_at",
 ]
 GATE_HOUR = ["store", "gate_id", "day", "hour"]
+_COPIES = 10_000
 
 # DuckDB statement of the cleaning rules, shared by the statements below.
 CLEAN_VISITS_CTE = """
@@ -121,6 +122,31 @@ def clean_visits(visit_hours: DataFrame) -> DataFrame:
     return _clean_from_winners(_winners(parse_visits(visit_hours), carry=["visit_count", "received_at", "source_file"]))
 
 
+def _above_counts() -> Column:
+    """A number above every count; times an arrival time it still fits in 38 digits."""
+    return F.lit("10000000000000000000").cast("decimal(20,0)")
+
+
+def _packed_count() -> Column:
+    """Arrival time and count as one number, the later arrival and then the larger count on top. Its
+    maximum is a hash aggregate; one over a struct that holds text would sort all raw rows."""
+    since_year_one = epoch_micros(F.col("received_at")) + 62_135_596_800_000_000
+    return since_year_one.cast("decimal(18,0)") * _above_counts() + F.col("visit_count").cast("decimal(19,0)")
+
+
+def _unpacked_count(packed: Column) -> Column:
+    return (packed % _above_counts()).cast("bigint")
+
+
+def visit_counts(visit_hours: DataFrame) -> DataFrame:
+    """The cleaned gate-hours with their count alone: ``store, gate_id, visit_date, hour, visit_count``."""
+    parsed = parse_visits(visit_hours)
+    best = parsed.where(_usable(parsed)).groupBy(*GATE_HOUR).agg(F.max(_packed_count()).alias("best"))
+    return best.select(
+        "store", "gate_id", F.col("day").alias("visit_date"), "hour", _unpacked_count(F.col("best")).alias("visit_count")
+    )
+
+
 CLEAN_VISIT_HOURS_SQL = CLEAN_VISITS_CTE + "SELECT * FROM clean"
 
 
@@ -157,9 +183,10 @@ def visit_quarantine(visit_hours: DataFrame, winners: DataFrame | None = None) -
         F.when(is_winner, F.col("n") - 1).otherwise(F.col("n")).alias("n"),
         F.when(is_winner, F.lit("duplicate")).otherwise(F.lit("superseded")).alias("reason"),
     ).where(F.col("n") > 0)
-    repeated = left_out.select(
-        F.explode(F.array_repeat(F.struct(*RAW_COLUMNS, "reason"), F.col("n").cast("int"))).alias("r")
-    ).select("r.*")
+    # Copies come back in blocks, so that no row holds an array of all of them.
+    blocks = left_out.withColumn("rest", F.explode(F.sequence(F.col("n"), F.lit(1), F.lit(-_COPIES))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("rest", F.lit(_COPIES)))).alias("copy")
+    repeated = blocks.select(*RAW_COLUMNS, "reason", copies).drop("copy")
     return bad.unionByName(repeated)
 
 
@@ -195,7 +222,7 @@ def daily_visits(clean: DataFrame) -> DataFrame:
 
 def hourly_store_visits(visit_hours: DataFrame) -> DataFrame:
     """The hourly visits-per-store table in its five-column text layout."""
-    h = hourly_visits(clean_visits(visit_hours))
+    h = hourly_visits(visit_counts(visit_hours))
     return h.select(
         F.date_format("visit_date", "yyyy-MM-dd").alias("visit_date"),
         weekday_name(F.col("visit_date")).alias("week_name"),
@@ -212,7 +239,7 @@ FROM hourly"""
 
 
 def daily_store_visits(visit_hours: DataFrame) -> DataFrame:
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     return c.groupBy("store", "visit_date").agg(
         F.sum("visit_count").alias("visits"),
         F.countDistinct("hour").alias("hours"),
@@ -227,7 +254,7 @@ FROM clean GROUP BY store, visit_date"""
 
 
 def weekday_hour_profile(visit_hours: DataFrame) -> DataFrame:
-    h = hourly_visits(clean_visits(visit_hours))
+    h = hourly_visits(visit_counts(visit_hours))
     g = h.groupBy("store", weekday_name(F.col("visit_date")).alias("weekday"), "hour").agg(
         F.count(F.lit(1)).alias("days"), F.sum("visits").alias("total")
     )
@@ -241,7 +268,7 @@ FROM hourly GROUP BY store, dayname(visit_date), hour"""
 
 
 def peak_hour_per_store(visit_hours: DataFrame) -> DataFrame:
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     per_hour = c.groupBy("store", "hour").agg(F.sum("visit_count").alias("t"))
     best = per_hour.groupBy("store").agg(
         F.max(F.struct(F.col("t"), (-F.col("hour")).alias("neg_hour"))).alias("b"),
@@ -264,7 +291,7 @@ FROM per_hour GROUP BY store"""
 
 
 def week_over_week_change(visit_hours: DataFrame) -> DataFrame:
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     week = (F.floor(F.datediff("visit_date", F.lit(WINDOW_START).cast("date")) / 7) + 1).cast("int")
     weekly = (
         c.withColumn("week", week)
@@ -296,7 +323,7 @@ FROM weekly a LEFT JOIN weekly b ON a.store = b.store AND b.week = a.week - 1"""
 
 
 def rolling_7day_visits(visit_hours: DataFrame) -> DataFrame:
-    d = daily_visits(clean_visits(visit_hours)).withColumn("_n", F.unix_date("visit_date"))
+    d = daily_visits(visit_counts(visit_hours)).withColumn("_n", F.unix_date("visit_date"))
     w = Window.partitionBy("store").orderBy("_n").rangeBetween(-6, 0)
     return d.select(
         "store",
@@ -315,7 +342,7 @@ GROUP BY a.store, a.visit_date, a.visits"""
 
 
 def hourly_share_chainwide(visit_hours: DataFrame) -> DataFrame:
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     per_hour = c.groupBy("visit_date", "hour").agg(F.sum("visit_count").alias("visits"))
     day = Window.partitionBy("visit_date")
     with_day = per_hour.withColumn("day_visits", F.sum("visits").over(day))
@@ -344,7 +371,7 @@ def _gate_stores(clean: DataFrame) -> DataFrame:
 def missing_gate_hours(visit_hours: DataFrame) -> DataFrame:
     """Expected gate-hours (every hour of the window, for every gate that counted at least once)
     without a counted row. The grid is generated per gate, not by a cross join."""
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     start = F.lit(WINDOW_START).cast("date")
     grid = _gate_stores(c).select(
         "store", "gate_id", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1))).alias("slot")
@@ -375,7 +402,7 @@ def store_daily_coverage(visit_hours: DataFrame) -> DataFrame:
     usable count against the 24 expected from every gate the store has (a gate belongs to the
     store of its counted rows). Days without any count show coverage 0, so daily totals that rest
     on partial data can be flagged. The day grid is generated per store, not by a cross join."""
-    c = clean_visits(visit_hours)
+    c = visit_counts(visit_hours)
     gates = _gate_stores(c).groupBy("store").agg(F.count(F.lit(1)).alias("gates"))
     start = F.lit(WINDOW_START).cast("date")
     days = F.sequence(start, F.date_add(start, WINDOW_HOURS // 24 - 1))
@@ -511,10 +538,58 @@ SELECT gate_id, min(s) AS store, count(*) AS rows, count(DISTINCT (d, TRY_CAST(t
 FROM parsed GROUP BY gate_id"""
 
 
+def visit_totals_as_known(visit_hours: DataFrame) -> DataFrame:
+    """How each day's chain-wide total grew as files arrived: ``visit_date, known_on, visits,
+    gate_hours, share`` (of the total at the last arrival), to decide when a day is final.
+
+    There is a row for each day on which a usable row for ``visit_date`` arrived. A gate-hour's best
+    row of each arrival day is compared with its best of the arrival day before, and the changes add
+    up over time, so nothing is counted anew for each day.
+    """
+    parsed = parse_visits(visit_hours)
+    per_day = (
+        parsed.where(_usable(parsed))
+        .groupBy(*GATE_HOUR, F.to_date("received_at").alias("known_on"))
+        .agg(F.max(_packed_count()).alias("best"))
+        .select(*GATE_HOUR, "known_on", _unpacked_count(F.col("best")).alias("n"))
+    )
+    # One row for each day on which the gate-hour was sent: a handful.
+    earlier = F.lag("n").over(Window.partitionBy(*GATE_HOUR).orderBy("known_on"))
+    changes = per_day.withColumn("before", earlier).groupBy(F.col("day").alias("visit_date"), "known_on").agg(
+        F.sum(F.col("n") - F.coalesce("before", F.lit(0))).alias("more"),
+        F.count(F.when(F.col("before").isNull(), 1)).alias("first"),
+    )
+    so_far = Window.partitionBy("visit_date").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    known = changes.select(
+        "visit_date", "known_on", "more", F.sum("more").over(so_far).alias("visits"), F.sum("first").over(so_far).alias("gate_hours")
+    )
+    final = F.sum("more").over(Window.partitionBy("visit_date"))
+    return known.withColumn("final", final).select(
+        "visit_date", "known_on", "visits", "gate_hours", F.when(F.col("final") != 0, F.col("visits") / F.col("final")).alias("share")
+    )
+
+
+VISIT_TOTALS_AS_KNOWN_SQL = CLEAN_VISITS_CTE + """
+, usable AS (SELECT * FROM parsed WHERE d IS NOT NULL AND h IS NOT NULL AND visit_count >= 0),
+days AS (SELECT DISTINCT d, CAST(received_at AS DATE) AS known_on FROM usable),
+best AS (SELECT y.d, y.known_on, u.visit_count FROM days y JOIN usable u ON u.d = y.d AND CAST(u.received_at AS DATE) <= y.known_on
+         QUALIFY row_number() OVER (PARTITION BY y.known_on, u.s, u.gate_id, u.d, u.h
+                                    ORDER BY u.received_at DESC, u.visit_count DESC) = 1),
+t AS (SELECT d, known_on, CAST(sum(visit_count) AS BIGINT) AS visits, count(*) AS gate_hours FROM best GROUP BY d, known_on)
+SELECT d AS visit_date, known_on, visits, gate_hours,
+       visits / nullif(last_value(visits) OVER (PARTITION BY d ORDER BY known_on
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS share
+FROM t"""
+
+
+def run_visit_totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visit_totals_as_known(load_table(spark, tables_dir, "visit_hours"))
+
+
 def approx_visit_quantiles(visit_hours: DataFrame, *, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of each store's hourly visits, from mergeable quantile sketches
     (``percentile_approx``; rank error at most 1/accuracy of the store's hours)."""
-    h = hourly_visits(clean_visits(visit_hours))
+    h = hourly_visits(visit_counts(visit_hours))
     return h.groupBy("store").agg(
         F.count(F.lit(1)).alias("hours"),
         F.percentile_approx("visits", 0.5, accuracy).alias("p50"),

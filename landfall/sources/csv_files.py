@@ -37,6 +37,9 @@ def read_csv(
     Quotes are escaped by doubling, CRLF and LF both end records and whitespace is kept. An
     empty unquoted field is null while a quoted empty field (``""``) is the empty string, which is
     how ``write_csv`` writes the two. ``null_value`` names a text that reads as null instead.
+
+    A file whose header differs from the others' (or from ``schema``) fails the read, since its values
+    would land in the wrong columns; ``read_csv_paths`` can align such files by name.
     """
     reader = (
         spark.read.option("header", header)
@@ -49,6 +52,7 @@ def read_csv(
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
+        .option("enforceSchema", False)
     )
     # Spark reads both an empty field and "" as its null text; naming a text that never occurs
     # keeps "" as the empty string while an unquoted empty field still reads as null.

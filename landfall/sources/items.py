@@ -23,10 +23,13 @@ from landfall.operators.keyed import latest_per_key
 
 
 def parsed_puts(puts: DataFrame) -> DataFrame:
-    """Put log with copies removed (rows with one ``put_id`` are copies), plus ``parsed`` (the item
-    as a map, null when malformed), ``Id`` (text of the S-tagged key) and ``valid``."""
-    distinct = puts.distinct()
-    with_item = distinct.withColumn("parsed", parse_item(F.col("item")))
+    """Put log plus ``parsed`` (the item as a map, null when malformed), ``Id`` (text of the S-tagged
+    key) and ``valid``.
+
+    Rows with one ``put_id`` are copies. They are still here: a report selects the columns that it
+    needs, with ``put_id``, and then takes distinct rows, so whole items are never exchanged.
+    """
+    with_item = puts.withColumn("parsed", parse_item(F.col("item")))
     return with_item.withColumn("Id", item_key(F.col("parsed"))).withColumn("valid", is_valid_item(F.col("parsed")))
 
 
@@ -35,8 +38,8 @@ def valid_puts(puts: DataFrame) -> DataFrame:
 
 
 def invalid_puts(puts: DataFrame) -> DataFrame:
-    """Puts whose item is not a JSON object with an S-tagged ``Id``, to be quarantined."""
-    return parsed_puts(puts).where(~F.col("valid")).drop("parsed", "valid")
+    """Distinct puts whose item is not a JSON object with an S-tagged ``Id``, to be quarantined."""
+    return parsed_puts(puts).where(~F.col("valid")).drop("parsed", "valid").distinct()
 
 
 def item_state(puts: DataFrame, table_name: str | None = None) -> DataFrame:
