@@ -16,8 +16,10 @@ import zlib
 import numpy as np
 
 #: Ids in a block, but for the last one of a segment.
-BLOCK_IDS = 8192
+BLOCK_IDS = 4096
 _TABLE_BITS = 12
+#: What each event adds to the running sums of the event weights.
+_GAINS = np.triu(np.full((4, 4), 32, dtype=np.uint64))
 _U = np.uint64
 _LOW_WORD = _U(0xFFFFFFFF)
 #: A new id is coded by a fixed law that favours low ids, as frequent pieces have low numbers.
@@ -87,10 +89,11 @@ class _Model:
     def __init__(self, n: int) -> None:
         self.one = np.zeros(n << _TABLE_BITS, dtype=np.int32)
         self.two = np.zeros(n << _TABLE_BITS, dtype=np.int32)
-        self.weights = np.tile(np.array([24, 12, 16, 16], dtype=_U), (n * 25, 1))
+        self.weights = np.tile(np.array([24, 36, 52, 68], dtype=_U), (n * 25, 1))  # as running sums
         self.last = np.zeros(n, dtype=np.uint32)
         self.before = np.zeros(n, dtype=np.uint32)
         self.base = np.arange(n, dtype=np.int64) << _TABLE_BITS
+        self.states = np.arange(n) * 25
         self.next_count = 32
 
     def predict(self, n: int) -> None:
@@ -102,15 +105,15 @@ class _Model:
         self.first, self.second = self.one[self.at_one], self.two[self.at_two]
         # An entry holds its id plus one and, in the two low bits, how often it was right.
         state = np.where(self.second > 0, (self.second & 3) + 1, 0) * 5 + np.where(self.first > 0, (self.first & 3) + 1, 0)
-        self.state = np.arange(n) * 25 + state
-        self.sums = np.cumsum(self.weights[self.state], axis=1)
+        self.state = self.states[:n] + state
+        self.sums = self.weights.take(self.state, axis=0)
 
     def update(self, n: int, ids: np.ndarray, event: np.ndarray) -> None:
         own = ids.astype(np.int32) + 1
         for table, at, entry in ((self.one, self.at_one, self.first), (self.two, self.at_two, self.second)):
             right, trust = (entry >> 2) == own, entry & 3
             table[at] = np.where(right, entry + (trust < 3), np.where(trust > 0, entry - 1, own << 2))
-        self.weights[self.state, event] += _U(32)
+        self.weights[self.state] = self.sums + _GAINS.take(event, axis=0)
         self.before[:n], self.last[:n] = self.last[:n], ids
 
     def count(self, seen: np.ndarray) -> None:
