@@ -118,7 +118,7 @@ class _Model:
 
     def count(self, seen: np.ndarray) -> None:
         """Take stock of the ids so far (a row for each block), sorted, with the bounds of equal ids."""
-        self.ranked = np.sort(seen, axis=1)
+        self.ranked = np.sort(seen, axis=1, kind="stable")  # a radix sort for 16 bits
         n, width = self.ranked.shape
         flat = self.ranked.ravel()
         new = np.ones(n * width, dtype=bool)
