@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.visits import weekday_name
 from landfall.plans.visits import CLEAN_VISITS_CTE, visit_counts, hourly_visits
-from landfall.session import load_table
+from landfall.session import checkpointed, load_table
 
 
 def visit_anomaly_flags(visit_hours: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def store_profile_clusters(visit_hours: DataFrame, *, k: int = 5, seed: int = 7)
     profile, so volume does not matter). Returns ``store, cluster, weekend_share, peak_slot``."""
     from pyspark.ml.clustering import KMeans
 
-    profiles = weekly_profiles(visit_hours).checkpoint()
+    profiles = checkpointed(weekly_profiles(visit_hours))
     model = KMeans(k=k, seed=seed, featuresCol="profile", predictionCol="cluster").fit(profiles)
     clustered = model.transform(profiles)
     weekend = F.aggregate(F.slice("shares", 5 * 24 + 1, 2 * 24), F.lit(0.0), lambda a, x: a + x)
@@ -184,7 +184,7 @@ def store_type_from_profile(visit_hours: DataFrame, store_master: DataFrame, *,
     data = profiles.join(labels, "store", "left").withColumn(
         "held_out", F.col("store_type").isNotNull() & F.substring("store", -1, 1).isin("0", "5")
     )
-    data = VectorAssembler(inputCols=["profile", "volume"], outputCol="features").transform(data).checkpoint()
+    data = checkpointed(VectorAssembler(inputCols=["profile", "volume"], outputCol="features").transform(data))
     train = data.where(F.col("store_type").isNotNull() & ~F.col("held_out"))
     indexer = StringIndexer(inputCol="store_type", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     model = RandomForestClassifier(numTrees=200, maxDepth=6, seed=seed, featureSubsetStrategy="sqrt").fit(

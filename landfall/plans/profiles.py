@@ -23,7 +23,7 @@ from landfall.functions.items import (
 )
 from landfall.functions.text import trim_spaces
 from landfall.operators.keyed import previous_in_sequence, rank_in_sequence
-from landfall.session import fresh_dir, load_table
+from landfall.session import checkpointed, fresh_dir, load_table
 from landfall.sources.items import invalid_puts, item_state, parsed_puts, valid_puts
 
 PROFILE_TABLE = "member-profile"
@@ -157,7 +157,7 @@ def member_profile_history(kv_puts: DataFrame) -> DataFrame:
     texts = [attribute_text(F.col("parsed"), a).alias(a) for a in HISTORY_ATTRIBUTES]
     puts = valid_puts(kv_puts).where(F.col("table_name") == PROFILE_TABLE).select("Id", "put_id", "put_at", *texts).distinct()
     chunk = F.floor(F.col("put_id") / (1 << 20))
-    ranked = rank_in_sequence(puts.checkpoint(), ["Id"], [F.col("put_id")], chunk, rank_col="version")
+    ranked = rank_in_sequence(checkpointed(puts), ["Id"], [F.col("put_id")], chunk, rank_col="version")
     then = ranked.select("Id", (F.col("version") - 1).alias("version"), F.col("put_at").alias("valid_to"), F.lit(True).alias("later"))
     return ranked.join(then, ["Id", "version"], "left").select(
         "Id", F.col("version").cast("bigint").alias("version"), "put_id", F.col("put_at").alias("valid_from"), "valid_to",
@@ -207,7 +207,8 @@ def _with_previous(valid: DataFrame) -> DataFrame:
 def kv_attribute_drops(kv_puts: DataFrame) -> DataFrame:
     """Attributes a put removed: present in the key's previous valid put, absent from this one."""
     # Parsed once and checkpointed: the lookup below reads it three times.
-    valid = valid_puts(kv_puts).select("table_name", "Id", "put_id", F.map_keys("parsed").alias("keys")).distinct().checkpoint()
+    keys = F.map_keys("parsed").alias("keys")
+    valid = checkpointed(valid_puts(kv_puts).select("table_name", "Id", "put_id", keys).distinct())
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
     prev = valid.select(F.col("put_id").alias("prev_put_id"), F.col("keys").alias("prev_keys"))
     joined = linked.join(prev, "prev_put_id")
@@ -307,7 +308,7 @@ SELECT r.id, 'no_profile' FROM member_roster r WHERE r.status = 'active' AND r.i
 
 
 def rank_transitions(kv_puts: DataFrame) -> DataFrame:
-    valid = (
+    ranks = (
         valid_puts(kv_puts)
         .where(F.col("table_name") == PROFILE_TABLE)
         .select(
@@ -317,8 +318,8 @@ def rank_transitions(kv_puts: DataFrame) -> DataFrame:
             F.coalesce(attribute_text(F.col("parsed"), "Column3"), F.lit("(none)")).alias("rank"),
         )
         .distinct()
-        .checkpoint()
     )
+    valid = checkpointed(ranks)
     linked = _with_previous(valid).where(F.col("prev_put_id").isNotNull())
     prev = valid.select(F.col("put_id").alias("prev_put_id"), F.col("rank").alias("from_rank"))
     pairs = linked.join(prev, "prev_put_id").select("Id", "from_rank", F.col("rank").alias("to_rank"))

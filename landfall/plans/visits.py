@@ -39,6 +39,7 @@ RAW_COLUMNS = [
     "received_at",
 ]
 GATE_HOUR = ["store", "gate_id", "day", "hour"]
+#: Copies of a row that one step writes out.
 _COPIES = 10_000
 
 # DuckDB statement of the cleaning rules, shared by the statements below.

@@ -47,6 +47,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The frame, computed once and kept in the shared folder, so that later steps start from there."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
