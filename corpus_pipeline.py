@@ -16,15 +16,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that an earlier document has already; documents left without lines go."""
-    return _with_text(lines.remove_repeated_lines(docs).where("n_lines > n_removed"), docs)
+    """Cut runs of lines that an earlier document has already; documents left without lines go.
+
+    A text that would lose more than half stays whole for now. It may be a near copy, which only its
+    whole text shows; the next stage decides on it and then cuts what is left.
+    """
+    cut = lines.remove_repeated_lines(docs.withColumn("whole", F.col("text"))).where("n_lines > n_removed")
+    torn = F.char_length("text") * 2 < F.char_length("whole")
+    return _with_text(cut.withColumn("text", F.when(torn, F.col("whole")).otherwise(F.col("text"))), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, without repeated lines."""
     groups = near_duplicates.near_duplicates(docs)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = stored(docs.join(dropped, "doc_id", "left_anti").select(*docs.columns), "distinct-documents")
+    return _with_text(lines.remove_repeated_lines(kept).where("n_lines > n_removed"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

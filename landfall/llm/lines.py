@@ -1,14 +1,15 @@
 """Removal of runs of lines that an earlier document, or an earlier part of the same one, has already.
 
-Every line gets a number, and a text becomes a sequence of them. The suffixes of all sequences are
-sorted by prefix doubling: from the ranks by the first k lines, a join of each suffix with the one k
-lines on gives the ranks by the first 2k. Sorting stops at the depth that matters, the shortest run
-to remove. Suffixes that then share a rank form an interval with a common prefix of that length.
-Windows of one interval are copies, and neighbouring windows add up to the maximal repeated runs.
-
-A suffix with a rank of its own has no copy and leaves the sort at once, so few rows take part
-beyond the first step. Keys are counted in part before they are exchanged, which keeps very common
-lines cheap.
+A run counts by its text: it needs enough lines or enough characters, so one long line is a run too.
+The maximal repeated runs can have any length, but need not be searched for as such. For each line,
+take the shortest run that begins there and counts, and the shortest one that ends there. Whether a
+run counts depends on its lines alone, so every copy of it is cut out in the same way, and equal runs
+meet under one hash.
+
+These shortest runs add up to exactly the maximal ones. Take a line inside a maximal run. If the part
+up to this line counts, the shortest run that ends here lies within it. If not, the shortest run
+that begins at the first line reaches beyond this one. Either way the line is covered by a shortest
+run with an earlier copy, and no shortest run with an earlier copy reaches beyond a maximal one.
 """
 
 from __future__ import annotations
@@ -36,60 +37,60 @@ def _lines(texts: w.Texts) -> tuple[w.Words, np.ndarray]:
     return w.Words(starts, ends, np.searchsorted(starts, texts.offsets)), np.minimum(ends + 1, limit)
 
 
-def _number(keyed: DataFrame) -> DataFrame:
-    """``row_key, doc_id, start, line`` for each line with a word; equal lines have equal numbers."""
+def _shortest_runs(texts: w.Texts, lines: w.Words, size: int, characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of each shortest run of ``size`` lines or of ``characters`` in its lines."""
+    # Bytes that continue a character don't count.
+    sums = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
+    text = np.concatenate([[0], np.cumsum(sums[lines.ends] - sums[lines.starts])])
+    at, bounds, of = np.arange(len(lines.starts)), lines.bounds, lines.text_of()
+    until = np.minimum(at + size, np.searchsorted(text, text[:-1] + characters))
+    since = np.maximum(at + 1 - size, np.searchsorted(text, text[1:] - characters, "right") - 1)
+    ahead, back = until <= bounds[of + 1], since >= bounds[of]
+    runs = np.concatenate([at[ahead] * len(text) + until[ahead], since[back] * len(text) + at[back] + 1])
+    return np.divmod(np.unique(runs), len(text))
+
+
+def _runs(keyed: DataFrame, size: int, characters: int) -> DataFrame:
+    """``row_key, doc_id, start, length, run`` of each shortest run; equal runs have equal numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in w.texts_of(batch["text"]):
-                found, _ = _lines(part)
-                text = found.text_of()
+                lines, _ = _lines(part)
+                first, end = _shortest_runs(part, lines, size, characters)
+                text = lines.text_of()[first]
                 rows = pa.array(part.first + text)
-                at = (np.arange(len(text)) - found.bounds[text]).astype(np.int32)
-                numbers = w.word_hashes(part, found).view(np.int64)
+                numbers = w.stretch_hashes(w.word_hashes(part, lines), first, end).view(np.int64)
+                at, length = (first - lines.bounds[text]).astype(np.int32), (end - first).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["row_key"].take(rows), batch["doc_id"].take(rows), pa.array(at), pa.array(numbers)],
-                    ["row_key", "doc_id", "start", "line"],
+                    [batch["row_key"].take(rows), batch["doc_id"].take(rows), pa.array(at), pa.array(length), pa.array(numbers)],
+                    ["row_key", "doc_id", "start", "length", "run"],
                 )
 
-    lines = keyed.select("row_key", F.col("doc_id").cast("long"), "text")
-    return lines.mapInArrow(run, "row_key long, doc_id long, start int, line long")
-
-
-def _rank(suffixes: DataFrame, *keys: str) -> DataFrame:
-    """Replace the keys by their ``rank`` in sort order; suffixes whose keys are unique go."""
-    shared = suffixes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
-    # Sorted ranges make the running row number follow the keys; the table fixes it for good.
-    ordered = shared.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranks = stored(ordered.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
-    return suffixes.join(ranks, list(keys)).drop(*keys)
-
-
-def repeated_windows(keyed: DataFrame, size: int) -> DataFrame:
-    """``row_key, doc_id, start, rank`` of each window of ``size`` lines that occurs twice or more."""
-    ranked, depth = stored(_rank(_number(keyed), "line"), "line-suffixes"), 1
-    while depth < size:
-        step = min(depth, size - depth)
-        later = ranked.select("row_key", (F.col("start") - step).alias("start"), F.col("rank").alias("then")).distinct()
-        pairs = ranked.withColumnRenamed("rank", "now").join(later, ["row_key", "start"])
-        ranked, depth = stored(_rank(pairs, "now", "then"), "line-suffixes"), depth + step
-    return ranked
+    texts = keyed.select("row_key", F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(run, "row_key long, doc_id long, start int, length int, run long")
 
 
-def remove_repeated_lines(documents: DataFrame, *, size: int = 3) -> DataFrame:
-    """Cut runs of ``size`` or more lines that stand earlier already; the first copy stays.
+def remove_repeated_lines(documents: DataFrame, *, size: int = 3, characters: int = 50) -> DataFrame:
+    """Cut all runs of lines that stand earlier already, whole and whatever their length; the first copy stays.
 
-    Lines are equal if all their characters are. Lines without a word count for nothing and stay.
-    Documents come in the order of their ids, those without id first. The result has all rows and
-    columns, with ``text`` cut, and adds ``n_lines`` and ``n_removed``; columns of these names are
-    replaced. Null text stays null. Rows that repeat both id and text count as one document.
+    A run needs ``size`` lines or, in fewer lines, ``characters`` of text without line ends; shorter
+    ones are common phrases. Lines are equal if all their characters are. Lines without a word count
+    for nothing and stay. Documents come in the order of their ids, those without id first. The
+    result has all rows and columns, with ``text`` cut, and adds ``n_lines`` and ``n_removed``;
+    columns of these names are replaced. Null text stays null. Rows that repeat both id and text
+    count as one document.
     """
     keyed = with_row_key(documents)
-    windows = repeated_windows(keyed, size)
+    runs = _runs(keyed, size, characters)
+    # Most runs have no copy; a plain count drops them before places are compared.
+    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    runs = stored(runs.join(shared, "run"), "line-runs")
     place = F.struct("doc_id", "row_key", "start")
-    first = windows.groupBy("rank").agg(F.min(place).alias("first"))
-    copies = windows.join(first, "rank").where(~place.eqNullSafe(F.col("first"))).select("row_key", "start")
-    return cut_stretches(keyed, copies, size, _lines, "n_lines", "n_removed")
+    first = runs.groupBy("run").agg(F.min(place).alias("first"))
+    copies = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
+    marks = copies.select("row_key", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("start"))
+    return cut_stretches(keyed, marks, 1, _lines, "n_lines", "n_removed")
 
 
 def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
