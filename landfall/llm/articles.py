@@ -28,25 +28,49 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to an article.
 _FOREIGN = frozenset("nav header footer aside form button select option dialog menu object applet canvas audio video head".split())
-#: Words in a class, id or role that mark such parts.
-_FOREIGN_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|"
-    r"signup|social|sponsor\w*|subscribe|toolbar|widget|contentinfo|complementary|search)(?:$|[\s_-])",
-    re.I,
+#: Words that mark such parts in a class, id or role.
+_FOREIGN_WORD = re.compile(
+    r"ad|ads|adv|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|header|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|"
+    r"contentinfo|complementary|search|comments?|disqus|replies|reply|respond"
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+#: Those that name a kind of text, not a place: however much of it there is, it isn't the article.
+_KIND_WORD = re.compile(
+    r"ads?|adv|advert\w*|promo\w*|sponsor\w*|cookies?|consent|newsletter|notice|popup|related|signup|subscribe|comments?|"
+    r"disqus|replies|reply|respond"
+)
+#: Words that may stand beside them in one name and only say which part it is, or where.
+_BESIDE = re.compile(
+    r"\d*|site|page|main|top|bottom|left|right|primary|secondary|global|mobile|sticky|list|box|bar|container|wrapper|wrap|"
+    r"area|section|block|inner|outer|form|links?|items?|buttons?|icons?|posts?|entry|article|blog|user|reader|media|slot|unit|"
+    r"thread|policy|stories|articles|us|the"
+)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td": ("tr",), "th": ("tr",), "tr": ("table",), "option": ("select",)}
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
 
+def _marks(attributes: str) -> tuple[bool, str]:
+    """Whether an element is hidden, and its foreign names: those made up of foreign words and words beside them."""
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    hidden = values.get("hidden", "false").lower() != "false" or values.get("aria-hidden", "").lower() == "true"
+    names = " ".join(values.get(k, "") for k in ("class", "id", "role")).lower().split()
+    foreign = []
+    for name in names:
+        words = re.split("[-_]+", name)
+        own = [x for x in words if _FOREIGN_WORD.fullmatch(x)]
+        if own and all(x in own or _BESIDE.fullmatch(x) for x in words):
+            foreign += own
+    return hidden or bool(_NOT_SHOWN.search(values.get("style", ""))), " ".join(foreign)
+
+
 class _Node:
-    __slots__ = ("tag", "parent", "foreign", "score", "length", "linked", "parts")
+    __slots__ = ("tag", "parent", "foreign", "names", "score", "length", "linked", "parts")
 
-    def __init__(self, tag: str, parent: _Node | None, foreign: bool) -> None:
-        self.tag, self.parent, self.foreign = tag, parent, foreign
+    def __init__(self, tag: str, parent: _Node | None, foreign: bool, names: str = "") -> None:
+        self.tag, self.parent, self.foreign, self.names = tag, parent, foreign, names
         self.score, self.length, self.linked = 0.0, 0, 0
         self.parts: list[str] = []
 
@@ -94,13 +118,13 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
             if tag in _VOID:
                 continue
             # Names of the whole page's body say nothing about its parts.
-            names = " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))) if token[4] else ""
-            foreign = here.foreign or tag in _FOREIGN
+            foreign, names = here.foreign or tag in _FOREIGN, ""
             if token[4] and tag not in ("html", "body", "main", "article"):
-                foreign = foreign or bool(_FOREIGN_NAME.search(names)) or bool(_HIDDEN.search(token[4]))
+                hidden, names = _marks(token[4])
+                foreign = foreign or hidden
             if tag == "body":
                 here, foreign = root, False  # a head without an end tag ends here
-            here = _Node(tag, here, foreign)
+            here = _Node(tag, here, foreign, names)
             nodes.append(here)
     add(page[at:])
     while here is not None:
@@ -109,6 +133,30 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
     return nodes, blocks
 
 
+def _totals(nodes: list[_Node]) -> dict[int, list[int]]:
+    """Length of the text in each element and of its part in links."""
+    # Elements are in page order, so their totals go up from the last to the first.
+    totals = {id(n): [n.length, n.linked] for n in nodes}
+    for node in reversed(nodes[1:]):
+        own, parent = totals[id(node)], totals[id(node.parent)]
+        parent[0] += own[0]
+        parent[1] += own[1]
+    return totals
+
+
+def _drop_foreign_names(nodes: list[_Node]) -> None:
+    """Mark elements with foreign names, but not a mere place that holds most of the page's text outside links."""
+    totals = _totals(nodes)
+    amount = {key: length - linked for key, (length, linked) in totals.items()}
+    for node in nodes[1:]:
+        if node.names and not node.foreign:
+            most = amount[id(node)] * 2 > amount[id(nodes[0])]
+            node.foreign = not most or any(map(_KIND_WORD.fullmatch, node.names.split()))
+        node.foreign = node.foreign or node.parent.foreign and node.tag != "body"
+        if node.foreign:
+            node.length = node.linked = 0
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, each with single spaces, joined by one space; empty if there is none."""
     if not page:
@@ -116,6 +164,8 @@ def main_text(page: str | None) -> str:
     nodes, blocks = _parse(page)
     for node, text in blocks:
         node.length += len(text)
+    _drop_foreign_names(nodes)
+    blocks = [(node, text) for node, text in blocks if not node.foreign]
     for node, text in blocks:
         density = min(1.0, node.linked / max(1, node.length))
         points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - density)
@@ -123,12 +173,7 @@ def main_text(page: str | None) -> str:
         while above is not None and share > 0.1:
             above.score += points * share
             above, share = above.parent, share / 2
-    # Elements are in page order, so their totals go up from the last to the first.
-    totals = {id(n): [n.length, n.linked] for n in nodes}
-    for node in reversed(nodes[1:]):
-        own, parent = totals[id(node)], totals[id(node.parent)]
-        parent[0] += own[0]
-        parent[1] += own[1]
+    totals = _totals(nodes)
 
     def plain(node: _Node) -> float:
         length, linked = totals[id(node)]

@@ -24,6 +24,14 @@ def test_siblings_in_sections_are_kept():
     assert main_text(page) == f"One {LONG} {LONG} B"
 
 
+def test_names_of_layouts_do_not_hide_the_article():
+    story = f"<p>{LONG}</p><p>{LONG} B</p>"
+    for mark in ('style="overflow:hidden"', 'class="overflow-hidden"', 'class="content has-sidebar"', 'class="widget"', "data-x='hidden'"):
+        assert main_text(f"<body><div {mark}>{story}</div><div class='sidebar'><p>{LONG}</p></div></body>") == f"{LONG} {LONG} B"
+    for mark in ("hidden", 'hidden=""', 'style="display: none"', "aria-hidden=true", 'class="post-comments"', 'id="comments"'):
+        assert main_text(f"<body><div><p>{LONG}</p></div><div {mark}>{story}{story}</div></body>") == LONG
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- only", "<nav>menu</nav>", "</div></p>")] == [""] * 6
     assert main_text("plain text, no tags") == "plain text, no tags"
