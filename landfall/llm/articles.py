@@ -2,7 +2,7 @@
 
 A paragraph earns points for its length and its commas, less the share of its text that stands in
 links. Its container gets all of them, the containers above get ever smaller parts. The best
-container holds the article; siblings that score well, or are plain text or headings, belong to it.
+container holds the article; all siblings whose text is mostly outside links belong to it.
 """
 
 from __future__ import annotations
@@ -186,21 +186,16 @@ def main_text(page: str | None) -> str:
     while whole is not None and whole.tag != "article":
         whole = whole.parent
     best = whole or best
-    bar = max(3.0, best.score / 5)
-    chosen = {id(best)}
+    chosen, around = {id(best)}, None
     if best.parent is not None and whole is None:
-        chosen |= {
-            id(n)
-            for n in nodes
-            if n.parent is best.parent
-            and (n.score * plain(n) >= bar or (n.tag in _HEADINGS or n.tag == "p") and plain(n) > 0.5)
-        }
+        around = best.parent if best.parent.linked * 2 < best.parent.length else None
+        chosen |= {id(n) for n in nodes if n.parent is best.parent and plain(n) > 0.5}
     kept = []
     for node, text in blocks:
         above = node
         while above is not None and id(above) not in chosen:
             above = above.parent
-        if above is not None:
+        if above is not None or node is around:
             kept.append(text)
     return " ".join(kept)
 

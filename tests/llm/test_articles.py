@@ -32,6 +32,13 @@ def test_names_of_layouts_do_not_hide_the_article():
         assert main_text(f"<body><div><p>{LONG}</p></div><div {mark}>{story}{story}</div></body>") == LONG
 
 
+def test_short_parts_of_the_article_are_kept():
+    links = "<ul><li><a href=/1>Another story</a></li><li><a href=/2>One more</a></li></ul>"
+    rest = "<section><p>The end.</p></section><ul><li>Item</li></ul><blockquote>Quote</blockquote><table><tr><td>7</td></tr></table>"
+    page = f"<main><section>{f'<p>{LONG}</p>' * 3}</section>Loose words{rest}{links}</main>"
+    assert main_text(page) == f"{LONG} {LONG} {LONG} Loose words The end. Item Quote 7"
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- only", "<nav>menu</nav>", "</div></p>")] == [""] * 6
     assert main_text("plain text, no tags") == "plain text, no tags"
