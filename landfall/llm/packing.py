@@ -1,39 +1,38 @@
 """Packing of documents into training sequences that keep related documents together.
 
-Documents are dealt by a hash into shards of bounded size, so a common source or topic spreads
-evenly. Each shard builds a BM25 index over token ids. Beginning with one document, the best matching
-unused documents fill its window. The one that does not fit is cut, and its rest opens the next
-window and asks for its own neighbours.
+Documents are dealt by their content into shards of bounded size, so that related ones meet. Each
+shard builds a BM25 index over token ids, with document frequencies of the whole corpus. Beginning
+with one document, the best matching unused documents fill its window. The one that does not fit is
+cut, and its rest opens the next window and asks for its own neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from landfall.llm.batches import binary_array
+from landfall.llm import dealing
+from landfall.llm import words as w
+from landfall.llm.batches import binary_array, stored
 from landfall.llm.tokens import encoder, tokenizer_file
 
-#: UTF-8 bytes of text in a shard, on average.
+#: About the most UTF-8 bytes of text in a shard; only a single longer text goes far beyond.
 SHARD_BYTES = 16 << 20
-#: The index's usual saturation and length constants.
-SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
 class Index:
     """BM25 postings of a shard: documents and weights, term by term."""
 
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, query_terms: int) -> None:
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, query_terms: int, known: dealing.Statistics | None) -> None:
         n, width = len(lengths), int(ids.max()) + 1 if len(ids) else 1
-        keys, tf = np.unique(np.repeat(np.arange(n), lengths) * width + ids, return_counts=True)
-        doc, term = np.divmod(keys, width)
-        df = np.bincount(term, minlength=width)
-        # Terms of half the documents or more tell nothing apart and weigh nothing.
-        rarity = np.maximum(np.log((n - df + 0.5) / (df + 0.5)), 0)
-        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / max(lengths.mean(), 1))
-        weight = (rarity[term] * tf * (SATURATION + 1) / (tf + norm[doc])).astype(np.float32)
+        doc, term, tf = dealing.postings(ids, lengths)
+        known = known or dealing.Statistics(n, lengths.mean(), np.bincount(term, minlength=width))
+        weight = dealing.weights(doc, term, tf, lengths, known)
         telling = weight > 0
         doc, term, weight = doc[telling], term[telling], weight[telling]
         best = np.lexsort((-weight, doc))
@@ -54,9 +53,14 @@ class Index:
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def reading_order(ids: np.ndarray, lengths: np.ndarray, window: int, query_terms: int) -> np.ndarray:
-    """The documents of a shard in the order in which they fill the windows."""
-    index, unused, order = Index(ids, lengths, query_terms), np.ones(len(lengths), dtype=bool), []
+def reading_order(
+    ids: np.ndarray, lengths: np.ndarray, window: int, query_terms: int, known: dealing.Statistics | None = None
+) -> np.ndarray:
+    """The documents of a shard in the order in which they fill the windows.
+
+    ``known`` has the statistics of the whole corpus; without it, the shard is the corpus.
+    """
+    index, unused, order = Index(ids, lengths, query_terms, known), np.ones(len(lengths), dtype=bool), []
     seed, filled, first = None, 0, 0
     while len(order) < len(lengths):
         if seed is None:
@@ -86,10 +90,32 @@ def sequence_starts(total: int, window: int) -> np.ndarray:
     return np.array(starts, dtype=np.int64)
 
 
-def _pack(table: pa.Table, path: str, end: int, window: int, query_terms: int) -> pa.Table:
+def _id_code(path: str, end: int) -> str:
+    """The smallest number type that holds all ids of a tokenizer."""
+    return "<u2" if max(end, *Tokenizer.from_file(path).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def _encode(documents: DataFrame, path: str, end: int, code: str) -> DataFrame:
+    """``doc_id, ids, size, deal``: token ids, bytes of text, and a number by which equal texts can be spread."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in w.texts_of(batch["text"], 4 << 20):
+                rows = batch.slice(part.first, len(part))
+                ids, lengths = encoder(path).encode(rows["text"], end)
+                columns = [rows["doc_id"], binary_array(ids.astype(code), lengths), rows["size"], rows["deal"]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "size", "deal"])
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    deal = F.shiftrightunsigned(F.xxhash64("doc_id", size), 1)
+    rows = documents.select(F.col("doc_id").cast("long"), "text", size.alias("size"), deal.alias("deal"))
+    return rows.mapInArrow(run, "doc_id long, ids binary, size long, deal long")
+
+
+def _pack(table: pa.Table, code: str, window: int, query_terms: int, known: dealing.Statistics | None) -> pa.Table:
     """Pieces of one shard's documents, in the order of their sequences."""
-    ids, lengths = encoder(path).encode(table["text"], end)
-    order = reading_order(ids, lengths, window, query_terms)
+    ((_, ids, lengths),) = dealing.ids_of(table["ids"], code)
+    order = reading_order(ids, lengths, window, query_terms, known)
     firsts = np.cumsum(lengths) - lengths
     size = lengths[order]
     opens = np.cumsum(size) - size
@@ -125,12 +151,16 @@ def pack_related(
     """
     path = tokenizer_file(tokenizer)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size // SHARD_BYTES))
-    dealt = documents.select(
-        F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(shards)).alias("shard")
-    )
+    code = _id_code(path, end)
+    encoded, known = _encode(documents, path, end, code), None
+    if size > SHARD_BYTES:
+        encoded = stored(encoded, "token-ids")
+        known = dealing.statistics(encoded, code)
+        dealt = dealing.deal_related(encoded, code, known, size, SHARD_BYTES)
+    else:
+        dealt = encoded.select("doc_id", "ids", F.lit(0).cast("long").alias("shard"))
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInArrow(lambda t: _pack(t, path, end, window, query_terms), schema)
+    return dealt.groupBy("shard").applyInArrow(lambda t: _pack(t, code, window, query_terms, known), schema)
 
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

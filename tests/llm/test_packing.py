@@ -51,6 +51,20 @@ def test_every_id_once_and_little_padding(spark, monkeypatch):
         assert at & (at - 1) == 0 and at <= 256
 
 
+def test_related_documents_meet_in_large_corpora(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
+    draw = np.random.default_rng(2)
+    topics = [[f"{draw.integers(10**6)}" for _ in range(40)] for _ in range(40)]
+    texts = [" ".join(draw.choice(topics[k % 40], 60)) for k in range(800)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    shards = defaultdict(lambda: defaultdict(set))
+    for r in packing.pack_related(df, window=256).collect():
+        shards[r.doc_id % 40][r.sequence_id >> 32].add(r.doc_id)
+    together = [max(map(len, own.values())) for own in shards.values()]
+    assert len({s for own in shards.values() for s in own}) > 10
+    assert np.mean(together) > 15  # of 20 documents on each topic
+
+
 def test_neighbours_share_terms():
     ids = np.array([1, 2, 3, 9, 4, 5, 6, 9, 1, 2, 7, 9, 4, 5, 8, 9, 10, 9], dtype=np.uint32)
     order = packing.reading_order(ids, np.array([4, 4, 4, 4, 2]), window=8, query_terms=8)
