@@ -33,7 +33,8 @@ class Index:
         doc, term, tf = dealing.postings(ids, lengths)
         known = known or dealing.Statistics(n, lengths.mean(), np.bincount(term, minlength=width))
         weight = dealing.weights(doc, term, tf, lengths, known)
-        telling = weight > 0
+        # A term that only one document of the shard has finds no other.
+        telling = (weight > 0) & (np.bincount(term, minlength=width)[term] > 1)
         doc, term, weight = doc[telling], term[telling], weight[telling]
         best = np.lexsort((-weight, doc))
         self.queries, self.query_terms = term[best], query_terms
@@ -42,15 +43,23 @@ class Index:
         self.docs, self.weights = doc[order], weight[order]
         self.posts = np.searchsorted(term[order], np.arange(width + 1))
 
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling term with the seed, best first."""
-        first = self.bounds[seed]
-        terms = self.queries[first : min(self.bounds[seed + 1], first + self.query_terms)]
-        starts, n = self.posts[terms], self.posts[terms + 1] - self.posts[terms]
-        at = np.arange(n.sum()) + np.repeat(starts - (np.cumsum(n) - n), n)
-        scores = np.bincount(self.docs[at], self.weights[at], len(unused)) * unused
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+    def neighbours(self, seed: int, unused: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
+        """Unused documents that share a telling term with the seed, best first.
+
+        The heaviest terms are asked first, and ever more of the others until the found documents fill ``room``.
+        """
+        first, end, n_terms = self.bounds[seed], self.bounds[seed + 1], self.query_terms
+        scores = np.zeros(len(unused))
+        while True:
+            terms = self.queries[first : min(end, first + n_terms)]
+            starts, n = self.posts[terms], self.posts[terms + 1] - self.posts[terms]
+            at = np.arange(n.sum()) + np.repeat(starts - (np.cumsum(n) - n), n)
+            scores += np.bincount(self.docs[at], self.weights[at], len(unused)) * unused
+            found = np.flatnonzero(scores)
+            first += n_terms
+            if first >= end or lengths[found].sum() >= room:
+                return found[np.argsort(-scores[found], kind="stable")]
+            n_terms *= 2
 
 
 def reading_order(
@@ -69,7 +78,7 @@ def reading_order(
             seed, unused[first] = first, False
             order.append(first)
             filled = (filled + lengths[first]) % window
-        near = index.neighbours(seed, unused)
+        near = index.neighbours(seed, unused, lengths, window - filled)
         if not len(near):
             seed = None
             continue
@@ -147,7 +156,8 @@ def pack_related(
     pieces: ``doc_id``, ``start`` (ids of the document before the piece), ``length``, ``ids``
     (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. All
     sequences are full but a few at the end of each shard, whose lengths are powers of two. A search
-    for neighbours asks for the seed's ``query_terms`` heaviest terms. Repeated rows are packed each.
+    for neighbours asks for the seed's ``query_terms`` heaviest terms first, and for more if they don't
+    fill the window. Repeated rows are packed each.
     """
     path = tokenizer_file(tokenizer)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0

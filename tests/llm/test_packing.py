@@ -71,5 +71,16 @@ def test_neighbours_share_terms():
     assert order.tolist() == [0, 2, 1, 3, 4]
 
 
+def test_rare_and_further_terms_do_not_hide_neighbours():
+    # Documents 0 and 3 share 20 and 21; all else in them stands in one document only.
+    texts = [[1, 2, 3, 4, 20, 21], [5, 6, 7, 8, 30, 31], [9, 10, 11, 12, 30, 31], [13, 14, 15, 16, 20, 21], [40], [41]]
+    ids, lengths = np.concatenate(texts).astype(np.uint32), np.array([len(t) for t in texts])
+    assert packing.reading_order(ids, lengths, window=12, query_terms=2).tolist()[:2] == [0, 3]
+    # One term finds document 2 alone; the next one finds document 3 for the rest of the window.
+    texts = [[1, 1, 1, 2], [9], [1, 1, 1], [2], [8], [7], [6]]
+    ids, lengths = np.concatenate(texts).astype(np.uint32), np.array([len(t) for t in texts])
+    assert packing.reading_order(ids, lengths, window=9, query_terms=1).tolist()[:3] == [0, 2, 3]
+
+
 def test_empty_table(spark):
     assert packing.pack_related(spark.createDataFrame([], "doc_id long, text string")).count() == 0
