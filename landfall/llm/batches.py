@@ -55,11 +55,11 @@ def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+def stored(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back, so that later steps, and repeats after a
     lost executor, start from the files."""
     path = fresh_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -40,6 +40,7 @@ def shuffle_into_shards(
             F.struct(*[F.col(f"`{c}`") for c in plain.columns]).alias("record"),
         ),
         "scattered",
+        compression="zstd",
     )
     total, size = placed.agg(F.count("place"), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = size // bucket_bytes + 1
@@ -60,9 +61,10 @@ def shuffle_into_shards(
         return pa.table(columns, ["record", "shard", "slot"])
 
     schema = StructType([placed.schema["record"]]).add("shard", IntegerType()).add("slot", LongType())
-    shuffled = dealt.select("bucket", "place", "record").groupBy("bucket").applyInArrow(shuffle, schema)
+    scattered = dealt.select("bucket", "place", "record").repartition(buckets, "bucket")
+    shuffled = scattered.groupBy("bucket").applyInArrow(shuffle, schema)
     ordered = shuffled.select("record.*", "shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    ordered.write.partitionBy("shard").parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(ordered.schema).parquet(path).select(*[f"`{c}`" for c in ordered.columns])
 
 
