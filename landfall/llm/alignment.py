@@ -27,7 +27,9 @@ from landfall.llm.sparse import Rows, stretches, sums_by_key
 from landfall.llm.tokens import pieces_of, tokenizer_file
 
 #: Parts whose alignment is remembered; beyond it the memory starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
+#: Parts encoded at once; what the tokenizers return takes far more memory than the ids.
+ENCODED = 1 << 13
 #: Pairs of ids whose counts may be broadcast, at some 40 bytes each; more are joined by a shuffle.
 BROADCAST_PAIRS = 1 << 21
 
@@ -67,7 +69,7 @@ class ByteTokens:
         self.spelling = Spelling([bytes(byte_of.get(c, 0) for c in name) for name in names])
 
     def encode(self, parts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.model.encode_batch(parts, add_special_tokens=False)]
+        return [e.ids for e in self.model.encode_batch_fast(parts, add_special_tokens=False)]
 
 
 class PieceTokens:
@@ -110,8 +112,8 @@ class Aligner:
         self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.written: list[bytes] = []
         #: For each part: tokens of both kinds, groups, overlaps, and 1 if the two spell something else.
-        self.counts = np.zeros((0, 5), np.int64)
-        self.ends, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.counts = np.zeros((0, 5), np.int32)
+        self.ends, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _parts(self, texts: w.Texts) -> w.Words:
         data = texts.data
@@ -129,9 +131,12 @@ class Aligner:
         want, lengths = np.frombuffer(b"".join(parts), np.uint8), np.fromiter(map(len, parts), np.int64, n)
         ids, owner, same = [], [], np.ones(n, dtype=bool)
         for side in (self.a, self.b):
-            found = side.encode(strings)
-            sizes = np.fromiter(map(len, found), np.int64, n)
-            ids.append(np.fromiter((i for row in found for i in row), np.int64, int(sizes.sum())))
+            sizes, own = [], []
+            for k in range(0, n, ENCODED):
+                for row in side.encode(strings[k : k + ENCODED]):
+                    sizes.append(len(row))
+                    own.extend(row)
+            ids.append(np.array(own, dtype=np.int64))
             owner.append(np.repeat(np.arange(n), sizes))
             spelled = np.bincount(owner[-1], side.spelling.lengths[ids[-1]], n).astype(np.int64)
             same &= spelled == lengths
@@ -173,10 +178,10 @@ class Aligner:
         ], axis=1)
         slots = len(self.written) + np.arange(n)
         self.written += self._written(ids, owner, group, n)
-        self.counts = np.concatenate([self.counts, counts])
+        self.counts = np.concatenate([self.counts, counts.astype(np.int32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(part, minlength=n))])
         self.pairs = np.concatenate([self.pairs, pair])
-        self.times = np.concatenate([self.times, links.values])
+        self.times = np.concatenate([self.times, links.values.astype(np.int32)])
         at = np.searchsorted(self.keys, keys)
         self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
@@ -207,7 +212,7 @@ class Aligner:
             slots, _ = self._find(keys)
         slots, n = slots[piece], len(texts)
         sums = np.zeros((len(slots) + 1, 5), np.int64)
-        np.cumsum(self.counts[slots], axis=0, out=sums[1:])
+        np.cumsum(self.counts[slots], axis=0, dtype=np.int64, out=sums[1:])
         counts = np.diff(sums[found.bounds], axis=0)
         broken = counts[:, 4] > 0
         counts[broken] = 0
@@ -219,7 +224,7 @@ class Aligner:
         lengths = self.ends[slots + 1] - self.ends[slots]
         taken = stretches(self.ends[slots], lengths)
         span = len(self.a.spelling.lengths) * self.width
-        places, times = sums_by_key(np.repeat(text, lengths) * span + self.pairs[taken], self.times[taken])
+        places, times = sums_by_key(np.repeat(text, lengths) * span + self.pairs[taken], self.times[taken].astype(np.int64))
         return counts[:, :4], groups, np.bincount(places // span, minlength=n), places % span, times
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,7 +258,7 @@ def align_tokens(documents: DataFrame, *, byte_file: str | None = None, piece_fi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in w.texts_of(batch["_read"]):
+            for part in w.texts_of(batch["_read"], w.SLICE_BYTES // 2):
                 tool = aligner(*files)
                 counts, groups, sizes, pairs, times = tool.align(part)
                 links = [pairs // tool.width, pairs % tool.width, times]
