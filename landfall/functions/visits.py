@@ -16,11 +16,6 @@ def visit_day(text: Column) -> Column:
     return F.when(shaped, F.translate(text, "/", "-").try_cast("date"))
 
 
-def iso_day(text: Column) -> Column:
-    """Date only when the text is exactly ``yyyy-MM-dd``."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
 def visit_hour(text: Column) -> Column:
     """Hour of day 0-23 from ``07`` or ``7``; null otherwise."""
     trimmed = F.trim(text)
@@ -40,8 +35,3 @@ def epoch_micros(ts: Column) -> Column:
     clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000
     seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
     return days * 86_400_000_000 + clock + seconds
-
-
-def hour_start(day: Column, hour: Column) -> Column:
-    """``timestamp_ntz`` of a date plus an hour of day."""
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))

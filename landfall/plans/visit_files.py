@@ -76,7 +76,7 @@ def ingest_visit_files(
     ``stop_before_commit`` ends the run as an interruption would, so that restarts can be exercised.
     """
     run_log = f"{target}/runs"
-    done = committed_objects(all_runs(spark, history, run_log), VISIT_FILES_JOB)
+    done = committed_objects(all_runs(spark, history, run_log), VISIT_FILES_JOB, run_log)
     own = read_run_log(spark, run_log).where((F.col("job_name") == VISIT_FILES_JOB) & (F.col("status") == "SUCCEEDED"))
     last = own.agg(F.max("run_id")).first()[0]
     if last is None:

@@ -7,7 +7,9 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SOURCE_TABLES = (
     "visit_hours",
@@ -53,12 +55,16 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A dataset that jobs append to; without rows as long as none has."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def register_tables(spark: SparkSession, tables_dir: str, names=SOURCE_TABLES) -> None:
-    """Expose source tables as temporary views under their own names."""
-    for name in names:
-        load_table(spark, tables_dir, name).createOrReplaceTempView(name)

@@ -42,7 +42,7 @@ def test_malformed_items_fail_whatever_is_selected(spark):
 def test_null_key_fails(spark, scratch):
     puts = spark.createDataFrame([("t", None, 1, "x")], "table_name string, Id string, put_id long, item string")
     with pytest.raises(Exception, match="null Id"):
-        upsert_items(None, puts, f"{scratch}/snapshot")
+        upsert_items(puts, f"{scratch}/snapshot")
 
 
 def test_quote_marks_inside_unquoted_fields(spark):

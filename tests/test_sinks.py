@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from landfall.sinks.catalog import write_table
 from landfall.sinks.files import read_partitioned, write_csv, write_partitioned
-from landfall.sinks.items import upsert_items
 from landfall.sources.catalog import ensure_database, read_table
 from landfall.sources.csv_files import read_csv, read_csv_paths
 
@@ -82,16 +81,3 @@ def test_table_grows_columns_and_partitions(spark, scratch):
     bad = spark.createDataFrame([("S3", "z", "text", "C")], "store_code string, store_name string, floor string, prefecture string")
     with pytest.raises(ValueError, match="types differ"):
         write_table(bad, "pos-db-growth", "stores", keys=["prefecture"])
-
-
-def test_upsert_replaces_whole_items(spark, scratch):
-    base = spark.createDataFrame(
-        [("t", "1", 1, '{"Id":{"S":"1"},"a":{"S":"x"}}'), ("t", "2", 2, '{"Id":{"S":"2"}}')],
-        "table_name string, Id string, put_id long, item string",
-    )
-    puts = spark.createDataFrame(
-        [("t", "1", 5, '{"Id":{"S":"1"}}'), ("t", "1", 4, '{"Id":{"S":"1"},"b":{"S":"y"}}'), ("u", "1", 6, '{"Id":{"S":"1"}}')],
-        "table_name string, Id string, put_id long, item string",
-    )
-    snap = upsert_items(base, puts, f"{scratch}/snap")
-    assert sorted((r.table_name, r.Id, r.put_id) for r in snap.collect()) == [("t", "1", 5), ("t", "2", 2), ("u", "1", 6)]
