@@ -23,6 +23,10 @@ from landfall.llm.tokens import encoder, tokenizer_file
 
 #: About the most UTF-8 bytes of text in a shard; only a single longer text goes far beyond.
 SHARD_BYTES = 16 << 20
+#: Bytes that the closing id of a document counts for, so that a shard has a bounded number of documents.
+END_BYTES = 4
+#: Best matches that are put in order first.
+FEW = 32
 
 
 class Index:
@@ -44,11 +48,13 @@ class Index:
         self.posts = np.searchsorted(term[order], np.arange(width + 1))
 
     def neighbours(self, seed: int, unused: np.ndarray, lengths: np.ndarray, room: int) -> np.ndarray:
-        """Unused documents that share a telling term with the seed, best first.
+        """Unused documents that share a telling term with the seed, best first, and enough of them to fill ``room``.
 
         The heaviest terms are asked first, and ever more of the others until the found documents fill ``room``.
         """
         first, end, n_terms = self.bounds[seed], self.bounds[seed + 1], self.query_terms
+        if first == end:
+            return np.zeros(0, dtype=np.int64)
         scores = np.zeros(len(unused))
         while True:
             terms = self.queries[first : min(end, first + n_terms)]
@@ -58,8 +64,15 @@ class Index:
             found = np.flatnonzero(scores)
             first += n_terms
             if first >= end or lengths[found].sum() >= room:
-                return found[np.argsort(-scores[found], kind="stable")]
+                break
             n_terms *= 2
+        scores = scores[found]
+        if len(found) > 2 * FEW:
+            # Mostly the few best fill the window, and the others need no order.
+            best = scores >= np.partition(scores, -FEW)[-FEW]
+            if lengths[found[best]].sum() >= room:
+                found, scores = found[best], scores[best]
+        return found[np.argsort(-scores, kind="stable")]
 
 
 def reading_order(
@@ -115,7 +128,7 @@ def _encode(documents: DataFrame, path: str, end: int, code: str) -> DataFrame:
                 columns = [rows["doc_id"], binary_array(ids.astype(code), lengths), rows["size"], rows["deal"]]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "size", "deal"])
 
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + END_BYTES).cast("long")
     deal = F.shiftrightunsigned(F.xxhash64("doc_id", size), 1)
     rows = documents.select(F.col("doc_id").cast("long"), "text", size.alias("size"), deal.alias("deal"))
     return rows.mapInArrow(run, "doc_id long, ids binary, size long, deal long")
@@ -160,7 +173,7 @@ def pack_related(
     fill the window. Repeated rows are packed each.
     """
     path = tokenizer_file(tokenizer)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + END_BYTES * F.count(F.lit(1))).first()[0]
     code = _id_code(path, end)
     encoded, known = _encode(documents, path, end, code), None
     if size > SHARD_BYTES:

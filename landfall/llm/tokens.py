@@ -16,6 +16,8 @@ _LETTERS = w.byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 #: ASCII signs that never share a part with a letter before them; an apostrophe can belong to both sides.
 _SIGNS = w.byte_set(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
 _NOT_AFTER_CUT = w.byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+_VISIBLE = w.byte_set(bytes(range(33, 127)))
+_NEW_LINE = 10
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -74,8 +76,9 @@ class Encoder:
     """Encodes each distinct piece of text once.
 
     The tokenizer first splits a text into parts and encodes them on their own. A space before a
-    visible character always opens a part, and so does a sign after a letter. A text may thus be cut
-    there without any change in its ids. No cut is made before what may be Unicode white space.
+    visible character always opens a part, and so does a sign after a letter. A single line end between
+    visible characters is a part of its own. A text may thus be cut there without any change in its ids. No
+    cut is made before what may be Unicode white space.
     """
 
     def __init__(self, path: str) -> None:
@@ -103,6 +106,9 @@ class Encoder:
         cut = np.zeros(len(data), dtype=bool)
         cut[:-1] = (data[:-1] == 32) & ~_NOT_AFTER_CUT[data[1:]]
         cut[1:] |= _LETTERS[data[:-1]] & _SIGNS[data[1:]]
+        alone = _VISIBLE[data[:-2]] & (data[1:-1] == _NEW_LINE) & _VISIBLE[data[2:]]
+        cut[1:-1] |= alone
+        cut[2:] |= alone
         found = pieces_of(texts, cut)
         keys, first, piece = np.unique(w.word_hashes(texts, found), return_index=True, return_inverse=True)
         slots, known = self.table.find(keys)
@@ -112,7 +118,7 @@ class Encoder:
                 known[:] = False
             raw, new = data.tobytes(), first[~known]
             strings = [raw[a:b].decode() for a, b in zip(found.starts[new], found.ends[new], strict=True)]
-            answers = self.tokenizer.encode_batch(strings, add_special_tokens=False)
+            answers = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             self.table.learn(keys[~known], [e.ids for e in answers])
             slots, _ = self.table.find(keys)
         ids, bounds = self.table.gather(slots[piece])

@@ -84,3 +84,8 @@ def test_rare_and_further_terms_do_not_hide_neighbours():
 
 def test_empty_table(spark):
     assert packing.pack_related(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_many_empty_texts(spark):
+    packed = packing.pack_related(spark.range(300_000).selectExpr("id AS doc_id", "'' AS text"))
+    assert packed.agg({"length": "sum"}).first()[0] == 300_000
