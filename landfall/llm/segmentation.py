@@ -63,7 +63,7 @@ class Lattice:
                 self.spanned[a, b] = True
 
     def best(self, part: bytes, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations by descending score; equal scores by their ids."""
+        """The ``n`` best segmentations by descending score; of equal ones, those with longer pieces at the end first."""
         into: list[list[tuple[int, float, int]]] = [[] for _ in range(len(part) + 1)]
         ahead = [0.0] + [-np.inf] * len(part)
         for start in range(len(part)):
@@ -72,14 +72,23 @@ class Lattice:
                 if found is not None:
                     into[end].append((start, *found))
                     ahead[end] = max(ahead[end], ahead[start] + found[0])
-        queue, out = [(-ahead[-1], [], len(part), 0.0)], []
+        # Each entry continues an earlier one by the piece before it. At most n ways lead on from any position: a
+        # further one could only be part of worse segmentations.
+        steps: list[tuple[int, int]] = []
+        queue, passed, out = [(-ahead[-1], 0, len(part), 0.0, -1)], [0] * (len(part) + 1), []
         while queue and len(out) < n:
-            _, ids, at, score = heapq.heappop(queue)
+            _, _, at, score, step = heapq.heappop(queue)
+            passed[at] += 1
             if at == 0:
+                ids = []
+                while step >= 0:
+                    piece, step = steps[step]
+                    ids.append(piece)
                 out.append((score, ids))
-                continue
-            for start, own, piece in into[at]:
-                heapq.heappush(queue, (-(ahead[start] + own + score), [piece, *ids], start, own + score))
+            elif passed[at] <= n:
+                for start, own, piece in into[at]:
+                    steps.append((piece, step))
+                    heapq.heappush(queue, (-(ahead[start] + own + score), len(steps), start, own + score, len(steps) - 1))
         return out
 
 

@@ -51,3 +51,12 @@ def test_every_segmentation_decodes_to_its_text(spark):
 
 def test_empty_table(spark):
     assert decode(encode_best(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
+
+
+def test_long_runs_of_one_character_end(lattice):
+    for text in (b".", b"a", b" "):
+        best = lattice.best(text * 100_000, 3)
+        assert len(best) == 3
+        assert all(b"".join(lattice.bytes_of[i] for i in ids) == text * 100_000 for _, ids in best)
+    for text in ("." * 12, "a" * 12, " " * 12):
+        assert [score for score, _ in lattice.best(f" {text}".encode(), 5)] == pytest.approx(all_scores(lattice, text)[:5])
