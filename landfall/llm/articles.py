@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.batches import add_columns
 
+# As in browsers, a quote opens a value only after an equals sign; any other one is part of the tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
 #: Elements that run within a line of text and don't end a block.
@@ -27,7 +28,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never belong to an article.
-_FOREIGN = frozenset("nav header footer aside form button select option dialog menu object applet canvas audio video head".split())
+_FOREIGN = frozenset("nav header footer aside button select option dialog menu object applet canvas audio video head".split())
 #: Words that mark such parts in a class, id or role.
 _FOREIGN_WORD = re.compile(
     r"ad|ads|adv|advert\w*|banner|breadcrumbs?|cookies?|consent|footer|header|masthead|menu|modal|nav|navbar|navigation|"
@@ -45,7 +46,7 @@ _BESIDE = re.compile(
     r"area|section|block|inner|outer|form|links?|items?|buttons?|icons?|posts?|entry|article|blog|user|reader|media|slot|unit|"
     r"thread|policy|stories|articles|us|the"
 )
-_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td": ("tr",), "th": ("tr",), "tr": ("table",), "option": ("select",)}
@@ -119,9 +120,11 @@ def _parse(page: str) -> tuple[list[_Node], list[tuple[_Node, str]]]:
                 continue
             # Names of the whole page's body say nothing about its parts.
             foreign, names = here.foreign or tag in _FOREIGN, ""
-            if token[4] and tag not in ("html", "body", "main", "article"):
+            if token[4] and tag not in ("html", "body", "main"):
                 hidden, names = _marks(token[4])
                 foreign = foreign or hidden
+            if tag == "form":
+                names += " form"  # some pages are one form as a whole
             if tag == "body":
                 here, foreign = root, False  # a head without an end tag ends here
             here = _Node(tag, here, foreign, names)
@@ -145,7 +148,7 @@ def _totals(nodes: list[_Node]) -> dict[int, list[int]]:
 
 
 def _drop_foreign_names(nodes: list[_Node]) -> None:
-    """Mark elements with foreign names, but not a mere place that holds most of the page's text outside links."""
+    """Mark forms and elements with foreign names, but not a mere place that holds most of the page's text outside links."""
     totals = _totals(nodes)
     amount = {key: length - linked for key, (length, linked) in totals.items()}
     for node in nodes[1:]:

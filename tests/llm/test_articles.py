@@ -39,6 +39,23 @@ def test_short_parts_of_the_article_are_kept():
     assert main_text(page) == f"{LONG} {LONG} {LONG} Loose words The end. Item Quote 7"
 
 
+def test_a_form_around_the_page():
+    story = f"<div><p>{LONG}</p><form><p>Your name</p></form><p>{LONG} B</p><select><option>One</select></div>"
+    assert main_text(f"<body><form action='/x' class=main-form><nav>Menu</nav>{story}</form></body>") == f"{LONG} {LONG} B"
+
+
+def test_quotes_in_tags():
+    for tag in ("<p title=it's>", '<p class="a"">', "<p '>", '<p title="a > b" x=\'"\'>', '<p data-x = "a>b">', "<p title=a'b'c>"):
+        assert main_text(f"<div>{tag}{LONG}</p><p title=it's>{LONG} B</p></div>") == f"{LONG} {LONG} B"
+
+
+def test_articles_within_the_article():
+    story = f"<p>{LONG}</p><p>{LONG} B</p>"
+    for mark in ("class=comment", 'class="reader-comment" id=c1', "hidden", 'id="reply-1"', "aria-hidden='true'"):
+        assert main_text(f"<article class='post'>{story}<article {mark}>{story}{story}</article></article>") == f"{LONG} {LONG} B"
+    assert main_text(f"<article>{story}<article class=part><p>More</p></article></article>") == f"{LONG} {LONG} B More"
+
+
 def test_odd_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- only", "<nav>menu</nav>", "</div></p>")] == [""] * 6
     assert main_text("plain text, no tags") == "plain text, no tags"
