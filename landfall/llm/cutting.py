@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import words as w
@@ -17,25 +17,28 @@ from landfall.llm.batches import add_columns, text_array
 Units = Callable[[w.Texts], tuple[w.Words, np.ndarray]]
 
 
-def with_row_key(documents: DataFrame) -> DataFrame:
-    """Add ``row_key``, by which marks find their text again; rows equal in id and text share it."""
-    return documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def row_key() -> Column:
+    """The number by which marks find their text again; rows equal in id and text share it."""
+    return F.xxhash64("doc_id", "text")
 
 
-def cut_stretches(keyed: DataFrame, marks: DataFrame, size: int, units: Units, total: str, removed: str) -> DataFrame:
+def cut_stretches(documents: DataFrame, marks: DataFrame, size: int, units: Units, total: str, removed: str) -> DataFrame:
     """Cut ``size`` units from each marked one on.
 
     ``marks`` has ``row_key`` and ``start``, a unit's number in its text. ``text`` is replaced, and the
     columns ``total`` and ``removed`` count units. Null text stays null.
     """
     starts = marks.groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    # Columns go by numbers on the way, so that none can have the name of a helper column.
+    names = {c: "text" if c.lower() == "text" else f"own_{i}" for i, c in enumerate(documents.columns)}
+    keyed = documents.select(row_key().alias("row_key"), *[F.col(f"`{c}`").alias(k) for c, k in names.items()])
     cut = add_columns(
         keyed.join(starts, "row_key", "left"),
-        f"text string, {total} long, {removed} long",
+        "text string, n_units long, n_cut long",
         lambda: lambda batch: _cut(batch, size, units),
     )
-    order = [c for c in keyed.columns if c not in (total, removed, "row_key")]
-    return cut.select(*order, total, removed)
+    kept = [F.col(k).alias(c) for c, k in names.items() if c.lower() not in (total, removed)]
+    return cut.select(*kept, F.col("n_units").alias(total), F.col("n_cut").alias(removed))
 
 
 def _cut(batch: pa.RecordBatch, size: int, units: Units) -> list:

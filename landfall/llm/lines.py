@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as w
 from landfall.llm.batches import stored
-from landfall.llm.cutting import cut_stretches, with_row_key
+from landfall.llm.cutting import cut_stretches, row_key
 
 _NEWLINE = w.byte_set(b"\n")
 
@@ -50,7 +50,7 @@ def _shortest_runs(texts: w.Texts, lines: w.Words, size: int, characters: int) -
     return np.divmod(np.unique(runs), len(text))
 
 
-def _runs(keyed: DataFrame, size: int, characters: int) -> DataFrame:
+def _runs(documents: DataFrame, size: int, characters: int) -> DataFrame:
     """``row_key, doc_id, start, length, run`` of each shortest run; equal runs have equal numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def _runs(keyed: DataFrame, size: int, characters: int) -> DataFrame:
                     ["row_key", "doc_id", "start", "length", "run"],
                 )
 
-    texts = keyed.select("row_key", F.col("doc_id").cast("long"), "text")
+    texts = documents.select(row_key().alias("row_key"), F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(run, "row_key long, doc_id long, start int, length int, run long")
 
 
@@ -81,8 +81,7 @@ def remove_repeated_lines(documents: DataFrame, *, size: int = 3, characters: in
     columns of these names are replaced. Null text stays null. Rows that repeat both id and text
     count as one document.
     """
-    keyed = with_row_key(documents)
-    runs = _runs(keyed, size, characters)
+    runs = _runs(documents, size, characters)
     # Most runs have no copy; a plain count drops them before places are compared.
     shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
     runs = stored(runs.join(shared, "run"), "line-runs")
@@ -90,7 +89,7 @@ def remove_repeated_lines(documents: DataFrame, *, size: int = 3, characters: in
     first = runs.groupBy("run").agg(F.min(place).alias("first"))
     copies = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
     marks = copies.select("row_key", F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("start"))
-    return cut_stretches(keyed, marks, 1, _lines, "n_lines", "n_removed")
+    return cut_stretches(documents, marks, 1, _lines, "n_lines", "n_removed")
 
 
 def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def _full_sets(documents: DataFrame, size: int, wanted: CellSet) -> DataFrame:
                     columns = [pa.array(ids.view(np.int64)), binary_array(shingles, n[full])]
                     yield pa.RecordBatch.from_arrays(columns, ["set_id", "members"])
 
-    texts = documents.select(cell(F.xxhash64("doc_id"), _FILTER_BITS).alias("cell"), "text")
+    texts = documents.select(cell(F.xxhash64(F.col("doc_id").cast("long")), _FILTER_BITS).alias("cell"), "text")
     return texts.mapInArrow(run, "set_id long, members binary")
 
 

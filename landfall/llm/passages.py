@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as w
 from landfall.llm.batches import CellSet, stored
-from landfall.llm.cutting import cut_stretches, with_row_key
+from landfall.llm.cutting import cut_stretches, row_key
 
 #: Cells in each of the two rows of the sketch, as a power of two: 16 MB of bits for each row.
 SKETCH_BITS = 27
@@ -119,12 +119,11 @@ def remove_repeated_passages(documents: DataFrame, *, size: int = 35) -> DataFra
     are replaced. White space between the kept words stays. Null text has no words and stays null.
     Rows that repeat a document are further places where its words stand, so all are cut.
     """
-    keyed = with_row_key(documents)
-    texts = keyed.select("row_key", "text")
+    texts = documents.select(row_key().alias("row_key"), "text")
     suspects = _suspects(texts, size, _sketch(texts, size))
     repeated = suspects.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     marks = suspects.join(repeated, "window", "left_semi").select("row_key", "start")
-    return cut_stretches(keyed, marks, size, _words, "n_words", "n_removed")
+    return cut_stretches(documents, marks, size, _words, "n_words", "n_removed")
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

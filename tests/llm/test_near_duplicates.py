@@ -53,5 +53,11 @@ def test_missing_ids_and_repeated_rows(spark):
     ]
 
 
+def test_ids_of_a_smaller_type(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    df = spark.createDataFrame([(7, text), (8, f"{text} end")], "doc_id int, text string")
+    assert {r.component_id for r in near_duplicates(df).collect()} == {7}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -35,3 +35,27 @@ def test_stages_take_effect(spark, scratch):
     assert passage not in seen["repeated_passages"][5] + seen["repeated_passages"][6]
     packed = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in packed.collect()} == set(range(60))
+
+
+def test_repeated_rows_and_own_columns(spark, scratch):
+    draw = random.Random(8)
+    texts = [" ".join(f"word{draw.randrange(5000)}" for _ in range(80)) + "\nend" for _ in range(8)]
+    rows = [(i, t, len(t), f"w{i}", i, True) for i, t in enumerate(texts)]
+    schema = "doc_id int, text string, n_chars int, whole string, starts int, kept boolean"
+    rows += [rows[3], rows[3], (5, texts[0] + " other", 0, "x", 0, False)]
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.schema == spark.createDataFrame([], schema).schema
+    got = {r.doc_id: (r.text, r.whole, r.starts) for r in docs.collect()}
+    assert got[3] == (texts[3], "w3", 3)
+    assert docs.where("doc_id = 3").count() == 1
+
+
+def test_stages_take_an_empty_table(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+    assert docs.count() == 0
