@@ -32,9 +32,13 @@ def parse_item(item: Column) -> Column:
 
     An attribute without a type tag is null in the map; the others keep their values.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), item, F.lit("]"))) == 1
-    attributes = F.from_json(item, "map<string,string>")
-    return F.when(alone, F.transform_values(attributes, lambda _, tagged: F.from_json(tagged, TAG_TYPE)))
+    # Within brackets, anything that follows the object makes the text invalid or a longer list.
+    listed = F.concat(F.lit("["), item, F.lit("]"))
+    whole = F.from_json(listed, f"array<map<string,{TAG_TYPE}>>")
+    # That gives nothing for items with an untagged attribute; only those few are read part by part.
+    attributes = F.from_json(listed, "array<map<string,string>>")
+    parts = F.transform_values(F.get(attributes, 0), lambda _, tagged: F.from_json(tagged, TAG_TYPE))
+    return F.coalesce(F.when(F.size(whole) == 1, F.get(whole, 0)), F.when(F.size(attributes) == 1, parts))
 
 
 def attribute(parsed: Column, name: str) -> Column:

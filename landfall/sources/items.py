@@ -34,7 +34,11 @@ def parsed_puts(puts: DataFrame) -> DataFrame:
 
 
 def valid_puts(puts: DataFrame) -> DataFrame:
-    return parsed_puts(puts).where(F.col("valid"))
+    """``parsed_puts`` without the invalid ones."""
+    # A filter would parse each item once more than the columns do; an array that may be empty does both at once.
+    usable = F.filter(F.array(parse_item(F.col("item"))), is_valid_item)
+    rows = puts.select("*", F.explode(usable).alias("parsed"))
+    return rows.select("*", item_key(F.col("parsed")).alias("Id"), F.lit(True).alias("valid"))
 
 
 def invalid_puts(puts: DataFrame) -> DataFrame:
