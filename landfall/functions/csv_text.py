@@ -21,8 +21,9 @@ _ONE = r'(?:"(?:[^"]++|"")*+"' + _PLAIN + "|" + _PLAIN + ")"
 _RECORD = _ONE + "(?:," + _ONE + ")*+"
 _RECORDS = "(" + _RECORD + r")\r?\n"
 _LINES = "\ufeff?" + _RECORD + r"\r?\n"
-# One field within a record, captured raw (still quoted).
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# One field within a record, captured raw (still quoted), after a comma. No match is empty, as the search
+# would go on one character too late after one.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)^"(.*)"$'
 _BOM = "^﻿"
 
@@ -52,7 +53,7 @@ def unquote(raw: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """``array<string>`` of field values of one raw record."""
-    return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1), unquote)
 
 
 def field_by_name(header: Column, fields: Column, name: str) -> Column:

@@ -6,7 +6,8 @@ leaves out keep their count.
 
 Each run merges only the objects that no successful run has committed into the state that the last
 committed run left, and writes a new state. A run that stops before it commits leaves a state that
-nobody reads, so the next run applies the same objects once.
+nobody reads, so the next run applies the same objects once. The table follows after the commit. A run that stops
+in between leaves the old table, and the next run brings it up to date, also if no file is new.
 """
 
 from __future__ import annotations
@@ -96,7 +97,6 @@ def ingest_visit_files(
         state = f"{target}/state-{run.run_id}"
         merged.select(*HOUR, F.greatest("old", "new").alias("best"), "old").write.parquet(state)
         written = spark.read.parquet(state)
-        replace_table(five_columns(written), database, table, path=f"{target}/table")
         changed = written.where("old IS NULL OR old.n <> best.n")
         changed.select(
             *HOUR, F.col("old.n").alias("old_count"), F.col("best.n").alias("new_count"), F.col("best.object_id").alias("object_id")
@@ -104,6 +104,7 @@ def ingest_visit_files(
         run.processed_from(todo)
         if stop_before_commit:
             raise InterruptedError("run stopped before commit")
+    replace_table(five_columns(written), database, table, path=f"{target}/table")
     return spark.read.parquet(folder)
 
 

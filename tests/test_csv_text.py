@@ -2,7 +2,9 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.functions.csv_text import csv_fields
 from landfall.sources.landing import object_headers, read_landed_csv, split_records
 
 
@@ -116,3 +118,10 @@ def test_short_record_is_null_filled(spark):
 def test_repeated_lines_give_repeated_rows(spark):
     rows = read_landed_csv(_objects(spark, [MADE_UP[5]])).collect()
     assert len(rows) == 2 and rows[0].name == "" and rows[0].address is None
+
+
+def test_empty_first_fields(spark):
+    rows = spark.createDataFrame([(",b",), (",,",), ('"",b,"c,"',), ("",), ("a",)], "record string")
+    assert [r[0] for r in rows.select(csv_fields(F.col("record"))).collect()] == [
+        [None, "b"], [None, None, None], ["", "b", "c,"], [None], ["a"]
+    ]

@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from landfall.plans.crawl import crawl_catalog
+from landfall.plans.crawl import crawl_catalog, landing_schema_changes
 from landfall.plans.erasure import erase_members
 from landfall.plans.members import registry_puts
 from landfall.plans.visit_files import ingest_visit_files
@@ -65,6 +65,41 @@ def test_crawl_types_and_growing_tables(spark, scratch):
     assert {(r.n, r.new, r.h) for r in spark.table(f"{database}.a").collect()} == {(1, None, None), (-2, None, None), (9, 8, None)}
 
 
+def test_crawled_names_stay_apart_and_types_widen(spark, scratch):
+    database = f"crawl_{uuid.uuid4().hex[:8]}"
+    files = [(f"{p}/1.csv", 6, f"Id,id\n{i},01\n") for i, p in enumerate(["店舗", "会員", "a-b", "a_b", "A-B"])]
+    crawl_catalog([objects(spark, *files)], database, f"{scratch}/one")
+    tables = [t.name for t in spark.catalog.listTables(database)]
+    assert len(tables) == 5 and "a_b" in tables
+    assert sorted(spark.table(f"{database}.{t}").first()[0] for t in tables) == [0, 1, 2, 3, 4]
+    assert all(spark.table(f"{database}.{t}").first()[1] == "01" for t in tables)
+    # A column turns from numbers to text; its old values stay as they were written.
+    later = [("n/1.csv", 6, "v,w\n-0,1.50\n"), ("n/2.csv", 7, "v,w\nx,2\n")]
+    crawl_catalog([objects(spark, later[0])], database, f"{scratch}/two")
+    assert spark.table(f"{database}.n").dtypes == [("v", "bigint"), ("w", "double")]
+    crawl_catalog([objects(spark, *later)], database, f"{scratch}/three")
+    assert {tuple(r) for r in spark.table(f"{database}.n").collect()} == {("-0", 1.5), ("x", 2.0)}
+
+
+def test_schema_changes_follow_the_files(spark, scratch):
+    database = f"changes_{uuid.uuid4().hex[:8]}"
+    files = objects(
+        spark, ("p/c.csv", 8, "a,b,,a\n1.0,7,x,y\n1,2\n"), ("p/a.csv", 6, "a,b\n,\n"), ("p/b.csv", 7, "b,a\n,5\n"),
+        ("p/d.txt", 9, "new,b\n,9223372036854775808\n"), ("p/e.csv", 9, "a\n2\n"), ("p/f.csv", 9, ""), ("q.csv", 1, "a\n1\n"),
+    )
+    changes = landing_schema_changes([files], database, scratch)
+    assert {tuple(r)[1:5] for r in changes.collect()} == {
+        ("a", None, "void", "p/a.csv"), ("a", "void", "bigint", "p/b.csv"), ("a", "bigint", "double", "p/c.csv"),
+        ("b", None, "void", "p/a.csv"), ("b", "void", "bigint", "p/c.csv"), ("b", "bigint", "string", "p/d.txt"),
+        ("new", None, "void", "p/d.txt"),
+    }
+    table = spark.table(f"{database}.p")
+    assert dict(table.dtypes) == {"a": "double", "b": "string", "new": "string"}
+    assert sorted((r.a or 0, r.b or "", r.new) for r in table.collect()) == [
+        (0, "", None), (0, "9223372036854775808", None), (1, "7", None), (2, "", None), (5, "", None)
+    ]
+
+
 def test_visit_files_load_once_across_restarts(spark, scratch):
     head = "visit_date,week_name,visit_hour,visit_count,store_code\n"
     one = ("v/1.csv", 6, head + "2019-05-06,Monday,7,5,s1\n2019-05-06,Monday,8,6,S1 \n2019-05-06,Monday,25,6,S1\n")
@@ -78,6 +113,7 @@ def test_visit_files_load_once_across_restarts(spark, scratch):
     assert load(one) == {("S1", day, 7, None, 5, 1), ("S1", day, 8, None, 6, 1)}
     with pytest.raises(InterruptedError):
         load(one, fix, stop_before_commit=True)
+    assert {r.visit_count for r in spark.table(f"{database}.hourly_visits").collect()} == {5, 6}
     assert load(one, fix) == {("S1", day, 7, 5, 9, 2)}
     assert load(one, fix, late) == {("S1", day, 9, None, 2, 3)}
     assert load(one, fix, late) == set()
