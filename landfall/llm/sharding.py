@@ -44,7 +44,7 @@ def shuffle_into_shards(
     )
     total, size = placed.agg(F.count("place"), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = size // bucket_bytes + 1
-    dealt = placed.withColumn("bucket", F.pmod("place", F.lit(buckets)))
+    dealt = placed.withColumn("bucket", F.pmod("place", F.lit(buckets)).cast("int"))
     # One number for each bucket, not for each record, reaches the driver and the tasks.
     counts = np.zeros(buckets + 1, dtype=np.int64)
     for row in dealt.groupBy("bucket").count().toLocalIterator():
@@ -61,7 +61,8 @@ def shuffle_into_shards(
         return pa.table(columns, ["record", "shard", "slot"])
 
     schema = StructType([placed.schema["record"]]).add("shard", IntegerType()).add("slot", LongType())
-    scattered = dealt.select("bucket", "place", "record").repartition(buckets, "bucket")
+    # Each bucket is a partition of its own, so a task holds one of them at a time.
+    scattered = dealt.select("bucket", "place", "record").repartitionById(buckets, "bucket")
     shuffled = scattered.groupBy("bucket").applyInArrow(shuffle, schema)
     ordered = shuffled.select("record.*", "shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path, compression="zstd")
