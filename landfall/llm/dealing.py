@@ -9,7 +9,8 @@ in tree order, so that related documents share a shard however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,13 +29,19 @@ SAMPLE_PER_LEAF = 16
 _SLICE = 1 << 17
 
 
-class Statistics(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Statistics:
     """Number of documents, their mean length, and how many of them have each term."""
 
     documents: int
     mean_length: float
     counts: np.ndarray
 
+    @cached_property
+    def rarity(self) -> np.ndarray:
+        """How much each term tells documents apart: nothing if half of them or more have it."""
+        return np.maximum(np.log((self.documents - self.counts + 0.5) / (self.counts + 0.5)), 0)
+
 
 class Tree(NamedTuple):
     """A complete binary tree, level by level; ``normals`` and ``limits`` part the documents at each node."""
@@ -65,10 +72,9 @@ def postings(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def weights(doc: np.ndarray, term: np.ndarray, tf: np.ndarray, lengths: np.ndarray, known: Statistics) -> np.ndarray:
-    """BM25 weight of each posting. Terms of half the documents or more tell nothing apart and weigh nothing."""
-    rarity = np.maximum(np.log((known.documents - known.counts + 0.5) / (known.counts + 0.5)), 0)
+    """BM25 weight of each posting."""
     norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / max(known.mean_length, 1))
-    return (rarity[term] * tf * (SATURATION + 1) / (tf + norm[doc])).astype(np.float32)
+    return (known.rarity[term] * tf * (SATURATION + 1) / (tf + norm[doc])).astype(np.float32)
 
 
 def statistics(encoded: DataFrame, code: str) -> Statistics:
@@ -103,8 +109,14 @@ def _directions(terms: int) -> np.ndarray:
 def vectors(ids: np.ndarray, lengths: np.ndarray, known: Statistics) -> np.ndarray:
     """A vector of length 1 for each document, or 0 if no term tells it apart."""
     doc, term, tf = postings(ids, lengths)
-    parts = _directions(len(known.counts))[term] * weights(doc, term, tf, lengths, known)[:, None]
-    sums = np.add.reduceat(parts, np.searchsorted(doc, np.arange(len(lengths))), axis=0)
+    weight, directions = weights(doc, term, tf, lengths, known), _directions(len(known.counts))
+    telling = weight > 0
+    doc, term, weight = doc[telling], term[telling], weight[telling]
+    bounds = np.searchsorted(doc, np.arange(len(lengths) + 1)).tolist()
+    sums = np.zeros((len(lengths), DIMENSIONS), dtype=np.float32)
+    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if a < b:
+            np.dot(weight[a:b], directions.take(term[a:b], axis=0), out=sums[k])
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 
