@@ -80,8 +80,10 @@ def fit(
 ) -> bytes:
     """Fit by stochastic gradients with per-term step sizes.
 
-    Only terms whose share of texts differs between the labels by ``lean`` standard errors enter the
-    model; the many others would add up to noise in long texts. Without labels, scores are 0.5.
+    A term enters the model if its share of toxic texts differs from that of all texts by ``lean``
+    standard errors; the many others would add up to noise in long texts. Terms that tell nothing
+    alone enter too if the first model errs where two of them meet, and the model is then fitted
+    again. Without labels, scores are 0.5.
     """
     label = sample["label"].to_numpy().astype(np.float64)
     text, bucket = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -94,6 +96,55 @@ def fit(
     marked = np.bincount(bucket, label[text], minlength=1 << BUCKET_BITS)
     share = label.mean() if len(label) else 0.5
     known = np.flatnonzero((marked - share * seen) ** 2 > lean**2 * (share * (1 - share) * seen + 1))
+    machine = _descend(label, text, bucket, known, size, epochs, rate, decay)
+    paired = telling_pairs(label - _fitted(machine, text, bucket, len(label)), text, bucket, lean)
+    more = np.union1d(known, paired)
+    if len(more) > len(known):
+        machine = _descend(label, text, bucket, more, size, epochs, rate, decay)
+    return machine.dump()
+
+
+def telling_pairs(error: np.ndarray, text: np.ndarray, bucket: np.ndarray, lean: float, block: int = 512) -> np.ndarray:
+    """Terms of the pairs in whose texts the mean ``error`` is off by ``lean`` standard errors.
+
+    Only terms of enough texts that are taken for harmless by mistake can form such a pair. Pairs are
+    counted as products of blocks of the text-term matrix, so memory grows with the terms, not their pairs.
+    """
+    missed = error > 0.5
+    seen = np.bincount(bucket[missed[text]], minlength=1 << BUCKET_BITS)
+    some = np.flatnonzero(seen > lean)
+    if not len(some):
+        return some
+    column = np.full(1 << BUCKET_BITS, -1)
+    column[some] = np.arange(len(some))
+    column = column[bucket]
+    text, column = text[column >= 0], column[column >= 0]
+    bounds = np.searchsorted(text, np.arange(0, len(error) + block, block))
+    error = (error - error.mean()).astype(np.float32)
+    spread, found = float((error**2).mean()), np.zeros(len(some), dtype=bool)
+    for first in range(0, len(some), block):
+        width = min(block, len(some) - first)
+        sums = np.zeros((2 * width, len(some)), dtype=np.float32)
+        for k, (since, until) in enumerate(zip(bounds[:-1], bounds[1:])):
+            has = np.zeros((min(block, len(error) - k * block), len(some)), dtype=np.float32)
+            has[text[since:until] - k * block, column[since:until]] = 1
+            own = has[:, first : first + width]
+            sums += np.hstack([own * error[k * block : k * block + len(has), None], own]).T @ has
+        telling = sums[:width] ** 2 > lean**2 * (spread * sums[width:] + 1)
+        found |= telling.any(axis=0)
+    return some[found]
+
+
+def _fitted(machine: Machine, text: np.ndarray, bucket: np.ndarray, n: int) -> np.ndarray:
+    """Probabilities of ``n`` texts from their distinct buckets."""
+    term = machine.rows[bucket].astype(np.int64)
+    score, _ = margins(machine.bias, machine.weights, machine.factors, text[term > 0], term[term > 0], n)
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
+
+def _descend(label, text, bucket, known, size: int, epochs: int, rate: float, decay: float) -> Machine:
+    """Fit weights and factors of the ``known`` buckets."""
+    share = label.mean() if len(label) else 0.5
     rows = np.zeros(1 << BUCKET_BITS, dtype=np.int32)
     rows[known] = np.arange(1, len(known) + 1)
     term = rows[bucket]
@@ -124,7 +175,7 @@ def fit(
             weights[used] -= rate * slope / np.sqrt(grown_w[used])
             factors[used] -= rate / 4 * bend / np.sqrt(grown_f[used])
             bias -= rate * float(error.mean())
-    return Machine(bias, rows, weights.astype(np.float32), factors.astype(np.float32)).dump()
+    return Machine(bias, rows, weights.astype(np.float32), factors.astype(np.float32))
 
 
 def probabilities(machine: Machine, column: pa.Array) -> np.ndarray:

@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from landfall.llm import quality, toxicity
@@ -57,6 +59,34 @@ def test_toxicity(spark, corpus):
     assert all(0 <= r.score < 0.5 for r in toxicity.score_toxicity(odd, model).collect())
 
 
+def test_words_that_are_toxic_only_together(spark):
+    """Made-up texts: two words stand alone in harmless ones, and each is toxic no more often than any other."""
+    draw, rows = random.Random(4), []
+    for k in range(4000):
+        words = [f"word{draw.randrange(300)}" for _ in range(draw.randrange(20, 60))]
+        kind = k % 100
+        words += ["nitwits"] * (kind < 8) + ["lantern"] * (8 <= kind < 30) + ["gardener"] * (27 <= kind < 50)
+        draw.shuffle(words)
+        rows.append((k, " ".join(words), int(kind < 8 or 27 <= kind < 30)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held_out = "crc32(cast(doc_id AS string)) % 4 = 0"
+    model = toxicity.train(df, df.where(f"NOT {held_out}").select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(df.where(held_out), model).collect()
+    both = [r for r in scored if "lantern" in r.text and "gardener" in r.text]
+    assert len(both) > 20 and sum(r.score >= 0.5 for r in both) >= 0.9 * len(both)
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.98 * len(scored)
+
+
+def test_margins_add_up_all_pairs():
+    draw = np.random.default_rng(5)
+    weights, factors = draw.normal(size=9), draw.normal(size=(9, 3))
+    texts = [[1, 4, 7], [], [2], [0, 3, 5, 8]]
+    text = np.repeat(np.arange(4), [len(x) for x in texts])
+    got, _ = toxicity.margins(0.5, weights, factors, text, np.array(sum(texts, [])), 4)
+    pairs = [sum(factors[a] @ factors[b] for a, b in combinations(x, 2)) for x in texts]
+    assert np.allclose(got, [0.5 + weights[x].sum() + p if x else 0.5 for x, p in zip(texts, pairs)])
+
+
 def test_no_labels_and_no_documents(spark, corpus):
     documents, labels = corpus
     for module, score in ((quality, quality.assess_quality), (toxicity, toxicity.score_toxicity)):
