@@ -239,6 +239,13 @@ SELECT strftime(visit_date, '%Y-%m-%d') AS visit_date, dayname(visit_date) AS we
 FROM hourly"""
 
 
+def _gate_days(counts: DataFrame) -> DataFrame:
+    """One row per (store, gate_id, visit_date): ``visits``, and ``heard`` with a bit for each counted hour."""
+    return counts.groupBy("store", "gate_id", "visit_date").agg(
+        F.sum("visit_count").alias("visits"), F.bit_or(F.expr("shiftleft(1, hour)")).alias("heard")
+    )
+
+
 def daily_store_visits(visit_hours: DataFrame) -> DataFrame:
     c = visit_counts(visit_hours)
     return c.groupBy("store", "visit_date").agg(
@@ -371,21 +378,24 @@ def _gate_stores(clean: DataFrame) -> DataFrame:
 
 def missing_gate_hours(visit_hours: DataFrame) -> DataFrame:
     """Expected gate-hours (every hour of the window, for every gate that counted at least once)
-    without a counted row. The grid is generated per gate, not by a cross join."""
-    c = visit_counts(visit_hours)
+    without a counted row. Each gate's counted hours are taken from its own list of expected ones: a join
+    would send all of them to every machine, as the size of compressed files tells little about their rows."""
     start = F.lit(WINDOW_START).cast("date")
-    grid = _gate_stores(c).select(
-        "store", "gate_id", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1))).alias("slot")
+    first = F.datediff("visit_date", start) * 24
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("heard", h) == 1)
+    in_window = first.between(0, WINDOW_HOURS - 1)
+    days = _gate_days(visit_counts(visit_hours)).select(
+        "store", "gate_id", F.when(in_window, F.transform(hours, lambda h: first + h)).alias("slots")
     )
-    grid = grid.select(
+    gates = days.groupBy("gate_id").agg(F.min("store").alias("store"), F.flatten(F.collect_list("slots")).alias("slots"))
+    expected = F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1))
+    missing = gates.select("store", "gate_id", F.explode(F.array_except(expected, "slots")).alias("slot"))
+    return missing.select(
         "store",
         "gate_id",
-        F.date_add(start, (F.col("slot") / 24).cast("int")).alias("visit_date"),
-        (F.col("slot") % 24).cast("int").alias("hour"),
+        F.date_add(start, F.floor(F.col("slot") / 24).cast("int")).alias("visit_date"),
+        (F.col("slot") % 24).alias("hour"),
     )
-    counted = c.select("gate_id", "visit_date", "hour")
-    missing = grid.join(counted, ["gate_id", "visit_date", "hour"], "left_anti")
-    return missing.select("store", "gate_id", "visit_date", "hour")
 
 
 MISSING_GATE_HOURS_SQL = CLEAN_VISITS_CTE + """
