@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from landfall.operators.mapping import quoted
 
 
+def dealt_by(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """The rows with all of one key in one partition, as many partitions as the session shuffles into.
+
+    Compressed files can put millions of rows into one task. An aggregate by these keys then holds one
+    partition in memory, and needs no further exchange.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Sequence[str]
 ) -> DataFrame:

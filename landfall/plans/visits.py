@@ -8,8 +8,8 @@ null or negative count, are ignored. Per (store, gate, date, hour) only the row
 copies count once and a resend replaces the earlier count. Rows still tied are ordered by their
 remaining columns (nulls first), so the choice is repeatable.
 
-The winner per gate-hour is chosen with a ``min`` over a packed struct, an aggregate whose map-side
-step collapses copies before the exchange; a group of copies never lands whole in one task.
+The winner per gate-hour is chosen with a ``min`` over a packed struct, an aggregate that keeps one row of
+any number of copies. Rows are dealt out by gate and day first, so that each task sorts a small share.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from landfall.functions.visits import (
     visit_hour,
     weekday_name,
 )
+from landfall.operators.keyed import dealt_by
 from landfall.session import fresh_dir, load_table
 
 RAW_COLUMNS = [
@@ -99,7 +100,7 @@ def _winners(parsed: DataFrame, carry=RAW_COLUMNS) -> DataFrame:
     """One row per gate-hour: the counted row, packed with the ``carry`` columns. Carrying every
     raw column makes the choice among fully tied rows repeatable too (the quarantine needs that);
     the cleaned table only needs the fields that define the choice."""
-    usable = parsed.where(_usable(parsed))
+    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day")
     packed = F.struct(*_winner_order(), *[F.col(c) for c in carry])
     return usable.groupBy(*GATE_HOUR).agg(F.min(packed).alias("w"))
 
@@ -168,14 +169,15 @@ def visit_quarantine(visit_hours: DataFrame, winners: DataFrame | None = None) -
         .otherwise("bad_count")
         .alias("reason"),
     )
-    usable = parsed.where(_usable(parsed))
+    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day")
     groups = usable.groupBy(*GATE_HOUR, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     if winners is None:
         winners = _winners(parsed)
     winners = winners.select(*[F.col(k).alias(f"k_{k}") for k in GATE_HOUR], "w")
     # Null-safe on the key, so rows with a missing gate still meet their winner.
     on = [groups[k].eqNullSafe(winners[f"k_{k}"]) for k in GATE_HOUR]
-    matched = groups.join(winners, on)
+    # Merged, as compressed winners look small enough to be sent whole to every machine.
+    matched = groups.join(winners.hint("merge"), on)
     is_winner = F.lit(True)
     for c in RAW_COLUMNS:
         is_winner = is_winner & F.col(c).eqNullSafe(F.col(f"w.{c}"))

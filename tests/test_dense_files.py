@@ -27,3 +27,11 @@ def test_outages_need_no_broadcast(spark):
         (dt.datetime(2019, 5, 6, 2), 3), (dt.datetime(2019, 5, 6, 6), 17),
         (dt.datetime(2019, 5, 7, 0), 19 * 24 + 3), (dt.datetime(2019, 5, 26, 4), 20),
     ]
+
+
+def test_cleaning_with_stored_winners_needs_no_broadcast(spark, scratch):
+    rows = _rows(spark, [1, 1, 2])
+    visits._winners(visits.parse_visits(rows)).write.parquet(f"{scratch}/winners")
+    left_out = visits.visit_quarantine(rows, spark.read.parquet(f"{scratch}/winners"))
+    assert "Broadcast" not in _plan(left_out)
+    assert [(r.visit_hour, r.reason) for r in left_out.collect()] == [("1", "duplicate")]
