@@ -29,6 +29,15 @@ def test_outages_need_no_broadcast(spark):
     ]
 
 
+def test_missing_hours_need_no_broadcast(spark):
+    # The second gate counted on a day outside the window alone, so it misses all hours.
+    missing = visits.missing_gate_hours(_rows(spark, [0, 7]).union(_rows(spark, [7], "2019-05-27", gate=2)))
+    assert "Broadcast" not in _plan(missing)
+    found = {(r.gate_id, r.visit_date, r.hour) for r in missing.collect()}
+    grid = {(g, dt.date(2019, 5, 6) + dt.timedelta(d), h) for g in (1, 2) for d in range(21) for h in range(24)}
+    assert found == grid - {(1, dt.date(2019, 5, 6), 0), (1, dt.date(2019, 5, 6), 7)}
+
+
 def test_cleaning_with_stored_winners_needs_no_broadcast(spark, scratch):
     rows = _rows(spark, [1, 1, 2])
     visits._winners(visits.parse_visits(rows)).write.parquet(f"{scratch}/winners")
