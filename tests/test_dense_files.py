@@ -44,3 +44,10 @@ def test_cleaning_with_stored_winners_needs_no_broadcast(spark, scratch):
     left_out = visits.visit_quarantine(rows, spark.read.parquet(f"{scratch}/winners"))
     assert "Broadcast" not in _plan(left_out)
     assert [(r.visit_hour, r.reason) for r in left_out.collect()] == [("1", "duplicate")]
+
+
+def test_quarantine_needs_no_broadcast(spark, scratch):
+    _rows(spark, [1, 1, 2, 99]).write.parquet(f"{scratch}/rows")
+    left_out = visits.visit_quarantine(spark.read.parquet(f"{scratch}/rows"))
+    assert "Broadcast" not in _plan(left_out)
+    assert sorted(r.reason for r in left_out.collect()) == ["bad_hour", "duplicate"]
