@@ -3,7 +3,7 @@ every machine, and no task aggregates more than its share."""
 
 import datetime as dt
 
-from landfall.plans import visits
+from landfall.plans import crawl, visits
 
 COLUMNS = "visit_date string, week_name string, visit_hour string, visit_count long, store_code string, " \
     "gate_id long, source_file string, received_at timestamp_ntz"
@@ -51,3 +51,15 @@ def test_quarantine_needs_no_broadcast(spark, scratch):
     left_out = visits.visit_quarantine(spark.read.parquet(f"{scratch}/rows"))
     assert "Broadcast" not in _plan(left_out)
     assert sorted(r.reason for r in left_out.collect()) == ["bad_hour", "duplicate"]
+
+
+def test_type_changes_sort_one_row_for_each_file(spark):
+    body = "a\n" + "1\n" * 50
+    objects = spark.createDataFrame(
+        [(1, "b", "p/1.csv", dt.datetime(2019, 5, 6), body), (2, "b", "p/2.csv", dt.datetime(2019, 5, 7), body + "x\n")],
+        "object_id long, bucket string, object_key string, uploaded_at timestamp_ntz, body string",
+    )
+    changes = crawl.type_changes(crawl.records_of(crawl.csv_uploads(objects)))
+    steps = _plan(changes)
+    assert steps.rindex("HashAggregate(keys=[prefix") > steps.rindex("SortAggregate(key=[prefix")
+    assert sorted((r.object_key, r.new_type) for r in changes.collect()) == [("p/1.csv", "bigint"), ("p/2.csv", "string")]
