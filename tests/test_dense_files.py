@@ -4,6 +4,7 @@ every machine, and no task aggregates more than its share."""
 import datetime as dt
 
 from landfall.plans import crawl, visits
+from landfall.streaming.visits import _winners
 
 COLUMNS = "visit_date string, week_name string, visit_hour string, visit_count long, store_code string, " \
     "gate_id long, source_file string, received_at timestamp_ntz"
@@ -53,6 +54,12 @@ def test_quarantine_needs_no_broadcast(spark, scratch):
     assert sorted(r.reason for r in left_out.collect()) == ["bad_hour", "duplicate"]
 
 
+def test_streamed_rows_are_dealt_out_before_they_are_sorted(spark):
+    winners = _winners(_rows(spark, [1, 1, 2]))
+    assert "REPARTITION_BY_NUM" in _plan(winners)
+    assert winners.count() == 2
+
+
 def test_type_changes_sort_one_row_for_each_file(spark):
     body = "a\n" + "1\n" * 50
     objects = spark.createDataFrame(
