@@ -249,11 +249,12 @@ def _gate_days(counts: DataFrame) -> DataFrame:
 
 
 def daily_store_visits(visit_hours: DataFrame) -> DataFrame:
-    c = visit_counts(visit_hours)
-    return c.groupBy("store", "visit_date").agg(
-        F.sum("visit_count").alias("visits"),
-        F.countDistinct("hour").alias("hours"),
-        F.countDistinct("gate_id").alias("gates"),
+    """Visits, distinct hours and distinct gates per store and day. Days of gates come first, as distinct
+    counts side by side would hold every gate-hour three times."""
+    return _gate_days(visit_counts(visit_hours)).groupBy("store", "visit_date").agg(
+        F.sum("visits").alias("visits"),
+        F.bit_count(F.bit_or("heard")).cast("bigint").alias("hours"),
+        F.count("gate_id").alias("gates"),
     )
 
 

@@ -54,6 +54,12 @@ def test_quarantine_needs_no_broadcast(spark, scratch):
     assert sorted(r.reason for r in left_out.collect()) == ["bad_hour", "duplicate"]
 
 
+def test_daily_counts_hold_each_gate_hour_once(spark):
+    daily = visits.daily_store_visits(_rows(spark, [0, 7, 23]).union(_rows(spark, [7], gate=2)))
+    assert "Expand" not in _plan(daily)
+    assert [tuple(r) for r in daily.collect()] == [("S0000001", dt.date(2019, 5, 6), 20, 3, 2)]
+
+
 def test_streamed_rows_are_dealt_out_before_they_are_sorted(spark):
     winners = _winners(_rows(spark, [1, 1, 2]))
     assert "REPARTITION_BY_NUM" in _plan(winners)
