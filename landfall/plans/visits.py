@@ -499,7 +499,7 @@ FROM f WHERE visit_date IS NOT NULL
 def duplicate_delivery_report(visit_hours: DataFrame) -> DataFrame:
     """Files delivered more than once: exact copies inside the table, or corrected resends
     (``*_r1.csv``) with a flag telling whether the original is present."""
-    distinct = visit_hours.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct = dealt_by(visit_hours, "source_file", "gate_id").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_file = distinct.groupBy("source_file").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -60,6 +60,12 @@ def test_daily_counts_hold_each_gate_hour_once(spark):
     assert [tuple(r) for r in daily.collect()] == [("S0000001", dt.date(2019, 5, 6), 20, 3, 2)]
 
 
+def test_rows_of_a_file_are_dealt_out_before_they_are_compared(spark):
+    report = visits.duplicate_delivery_report(_rows(spark, [1, 1, 2]))
+    assert "hashpartitioning(source_file" in _plan(report) and "REPARTITION_BY_NUM" in _plan(report)
+    assert [(r.rows, r.distinct_rows, r.copies) for r in report.collect()] == [(3, 2, 1)]
+
+
 def test_streamed_rows_are_dealt_out_before_they_are_sorted(spark):
     winners = _winners(_rows(spark, [1, 1, 2]))
     assert "REPARTITION_BY_NUM" in _plan(winners)
