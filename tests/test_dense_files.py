@@ -4,7 +4,7 @@ every machine, and no task aggregates more than its share."""
 import datetime as dt
 
 from landfall.plans import crawl, visits
-from landfall.streaming.visits import _winners
+from landfall.streaming.visits import _winners, late_visits_table
 
 COLUMNS = "visit_date string, week_name string, visit_hour string, visit_count long, store_code string, " \
     "gate_id long, source_file string, received_at timestamp_ntz"
@@ -72,6 +72,13 @@ def test_streamed_rows_are_dealt_out_before_they_are_sorted(spark):
     assert winners.count() == 2
 
 
+def test_late_totals_deal_out_the_log_before_it_is_sorted(spark, scratch):
+    _winners(_rows(spark, [1, 1, 2])).write.parquet(f"{scratch}/log/epoch=0")
+    totals = late_visits_table(spark, f"{scratch}/log", ended=True)
+    assert "REPARTITION_BY_NUM" in _plan(totals)
+    assert sorted((r.hour, r.on_time_visits, r.late_visits) for r in totals.collect()) == [(1, 5, 0), (2, 5, 0)]
+
+
 def test_type_changes_sort_one_row_for_each_file(spark):
     body = "a\n" + "1\n" * 50
     objects = spark.createDataFrame(
