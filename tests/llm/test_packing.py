@@ -27,6 +27,25 @@ def test_encoder_equals_the_tokenizer():
     assert ids.tolist() == [i for x in want for i in x]
 
 
+def test_new_words_are_encoded_in_a_row():
+    import pyarrow as pa
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.strings = tokenizer, 0
+
+        def encode_batch_fast(self, strings, **options):
+            self.strings += len(strings)
+            return self.tokenizer.encode_batch_fast(strings, **options)
+
+    text = "".join(f" w{k}é  \n" if k % 7 == 0 else f" 日{k}" if k % 5 == 0 else f" new{k}" for k in range(3000))
+    encoder = Encoder(tokenizer_file())
+    encoder.tokenizer = counting = Counting(encoder.tokenizer)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain_ids([text])[0]
+    assert counting.strings < 10
+
+
 def test_every_id_once_and_little_padding(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
     draw = np.random.default_rng(1)
