@@ -8,19 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.mapping import quoted
 
 
-def dealt_by(df: DataFrame, *keys: str | Column) -> DataFrame:
-    """The rows with all of one key in one partition, as many partitions as the session shuffles into.
+#: Rows that a task may hold at once, so that more rows make more tasks and not larger ones.
+TASK_ROWS = 1 << 19
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """As many partitions as the session shuffles into, or more where they would be too large."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
+
+def dealt_by(df: DataFrame, *keys: str | Column, rows: int) -> DataFrame:
+    """The at most ``rows`` rows with all of one key in one partition, which has a bounded share of them.
 
     Compressed files can put millions of rows into one task. An aggregate by these keys then holds one
-    partition in memory, and needs no further exchange.
+    partition in memory, and needs no further exchange. Counting a stored table reads no column of it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(partitions_for(df.sparkSession, rows), *keys)
 
 
 def latest_per_key(

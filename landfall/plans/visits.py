@@ -100,7 +100,7 @@ def _winners(parsed: DataFrame, carry=RAW_COLUMNS) -> DataFrame:
     """One row per gate-hour: the counted row, packed with the ``carry`` columns. Carrying every
     raw column makes the choice among fully tied rows repeatable too (the quarantine needs that);
     the cleaned table only needs the fields that define the choice."""
-    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day")
+    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day", rows=parsed.count())
     packed = F.struct(*_winner_order(), *[F.col(c) for c in carry])
     return usable.groupBy(*GATE_HOUR).agg(F.min(packed).alias("w"))
 
@@ -169,7 +169,7 @@ def visit_quarantine(visit_hours: DataFrame, winners: DataFrame | None = None) -
         .otherwise("bad_count")
         .alias("reason"),
     )
-    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day")
+    usable = dealt_by(parsed.where(_usable(parsed)), "gate_id", "day", rows=parsed.count())
     groups = usable.groupBy(*GATE_HOUR, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     if winners is None:
         winners = _winners(parsed)
@@ -499,7 +499,8 @@ FROM f WHERE visit_date IS NOT NULL
 def duplicate_delivery_report(visit_hours: DataFrame) -> DataFrame:
     """Files delivered more than once: exact copies inside the table, or corrected resends
     (``*_r1.csv``) with a flag telling whether the original is present."""
-    distinct = dealt_by(visit_hours, "source_file", "gate_id").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    dealt = dealt_by(visit_hours, "source_file", "gate_id", rows=visit_hours.count())
+    distinct = dealt.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_file = distinct.groupBy("source_file").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )

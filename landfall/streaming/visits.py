@@ -4,7 +4,8 @@ Counts land as files. Each micro-batch finds, for the gate-hours it touches, the
 its own rows under the cleaning rules (a ``min`` over latest arrival, larger count, smaller file) and
 writes it under ``epoch=<batch id>``, which a replay overwrites. The same ``min`` over all batches
 gives the counted row of each gate-hour, so the order of arrival does not matter and no row is too
-late. Both steps are aggregates over rows dealt out by gate and day, so a busy store is spread as well.
+late. Both steps are aggregates over rows dealt out first, by gate and day and then by store and hour, so
+a busy store is spread as well.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def usable_counts(rows: DataFrame, *, late_after_hours: int = 48) -> DataFrame:
 
 def _winners(batch: DataFrame) -> DataFrame:
     """The counted row of each gate-hour among the rows of one batch."""
-    usable = dealt_by(usable_counts(batch), "gate_id", "day")
+    usable = dealt_by(usable_counts(batch), "gate_id", "day", rows=batch.count())
     return usable.groupBy("store", "gate_id", F.col("day").alias("visit_date"), "hour").agg(
         F.min(F.struct("o_received", "o_count", "source_file", "late")).alias("w")
     )
@@ -109,7 +110,7 @@ WINNER_SCHEMA = T.StructType(
 def current_hours(spark: SparkSession, output: str) -> DataFrame:
     """Per store-hour: visits, gates, on-time and late visits of the latest counted rows."""
     log = spark.read.schema(WINNER_SCHEMA).option("basePath", output).parquet(output)
-    latest = dealt_by(log, "gate_id", "visit_date").groupBy(*GATE_HOUR).agg(F.min("w").alias("w"))
+    latest = dealt_by(log, *HOUR_KEY, rows=log.count()).groupBy(*GATE_HOUR).agg(F.min("w").alias("w"))
     count = -F.col("w.o_count")
     late = F.col("w.late")
     return latest.groupBy(*HOUR_KEY).agg(

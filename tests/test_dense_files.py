@@ -3,6 +3,7 @@ every machine, and no task aggregates more than its share."""
 
 import datetime as dt
 
+from landfall.operators import keyed
 from landfall.plans import crawl, visits
 from landfall.streaming.visits import _winners, late_visits_table
 
@@ -79,6 +80,17 @@ def test_late_totals_deal_out_the_log_before_it_is_sorted(spark, scratch):
     assert sorted((r.hour, r.on_time_visits, r.late_visits) for r in totals.collect()) == [(1, 5, 0), (2, 5, 0)]
 
 
+def test_more_rows_make_more_tasks(spark, scratch, monkeypatch):
+    rows = _rows(spark, [h % 24 for h in range(48)])
+    _winners(rows).write.parquet(f"{scratch}/log/epoch=0")
+    monkeypatch.setattr(keyed, "TASK_ROWS", 2)
+    assert ", 24), REPARTITION_BY_NUM" in _plan(_winners(rows))
+    assert ", 24), REPARTITION_BY_NUM" in _plan(visits.clean_visits(rows))
+    totals = late_visits_table(spark, f"{scratch}/log", ended=True)
+    assert ", 12), REPARTITION_BY_NUM" in _plan(totals)
+    assert sorted((r.hour, r.on_time_visits) for r in totals.collect()) == [(h, 5) for h in range(24)]
+
+
 def test_type_changes_sort_one_row_for_each_file(spark):
     body = "a\n" + "1\n" * 50
     objects = spark.createDataFrame(
