@@ -1,239 +1,221 @@
-"""Compression of token ids in blocks that are modelled and checked on their own.
+"""Compression of token ids by mixed predictions.
 
-Three models predict the next id from what the block has shown so far: what followed the last two
-ids, what followed the last id, and how often each id occurred. Adaptive weights, kept for each
-state of confidence of the first two, mix them into one distribution over the events "order 2 is
-right", "order 1 is right", "an id seen before" and "a new id". A range coder writes the event and,
-for the last two, the id itself.
+Two models predict the next id: what followed the last two ids, and what followed the last id. Adaptive
+weights, kept for each state of confidence of both, mix them into one distribution over the events "order 2
+is right", "order 1 is right" and "neither". An id that neither foresees is coded by how often such an id
+occurs. A range coder writes the events and these ids.
 
-All blocks of a segment advance together, one id at a time, as arrays with an item for each block.
+The ids are cut into blocks of equal length. All blocks advance together, one id at a time, as arrays with
+an item for each block. They share the models, so each learns from what the others have seen.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 
-#: Ids in a block, but for the last one of a segment.
-BLOCK_IDS = 4096
-_TABLE_BITS = 12
-#: What each event adds to the running sums of the event weights.
-_GAINS = np.triu(np.full((4, 4), 32, dtype=np.uint64))
+#: Most ids in a block. Shorter blocks are faster in long inputs, and know less of what came before.
+BLOCK_IDS = 1024
+#: Probabilities of events, and of single ids, are multiples of these powers of a half.
+_EVENT_BITS, _ID_BITS = 15, 20
+_ONE_BITS, _TWO_BITS = 16, 20
+_STATES, _EVENTS = 32, 3
+#: Steps for which the weights stay as they are.
+_STEADY = 8
 _U = np.uint64
-_LOW_WORD = _U(0xFFFFFFFF)
-#: A new id is coded by a fixed law that favours low ids, as frequent pieces have low numbers.
-_ID_BITS = 16
-_NEW = np.concatenate([[0], np.cumsum((4e6 / (np.arange(1 << _ID_BITS) + 100)).astype(np.int64) + 1)]).astype(_U)
-
-
-class _Coder:
-    """State of a range coder for each block: 64 bits, moved on by words of 32."""
-
-    def __init__(self, n: int, words: np.ndarray, at: np.ndarray) -> None:
-        self.low, self.range = np.zeros(n, dtype=_U), np.full(n, 2**64 - 1, dtype=_U)
-        self.words, self.at = words, at
-
-    def _narrow(self, rows, low: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Set the interval; returns which of the rows have to move on by a word."""
-        short = np.flatnonzero(size <= _LOW_WORD)
-        self.low[rows], self.range[rows] = low, size
-        return short if isinstance(rows, slice) else rows[short]
-
-    def _shift(self, rows: np.ndarray) -> np.ndarray:
-        """Move on by a word; an interval that crosses a word's border loses the part beyond it."""
-        low = self.low[rows]
-        self.range[rows] = np.minimum(self.range[rows], _LOW_WORD - (low & _LOW_WORD) + _U(1)) << _U(32)
-        self.low[rows] = low << _U(32)
-        self.at[rows] += 1
-        return low >> _U(32)
-
-
-class Writer(_Coder):
-    def put(self, rows, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        part = self.range[rows] // total
-        short = self._narrow(rows, self.low[rows] + start * part, size * part)
+_WORD = _U(32)
+#: The state of a block's coder is between this and ``2**63``, and moves by words of 32 bits.
+_LEAST = _U(1 << 31)
+#: Before the coded words: ids, those that no model foresaw, distinct ones of these, bytes of their law,
+#: words of the events, and the checksum of all ids.
+_HEAD = 6
+
+
+def _shape(n: int) -> tuple[int, int]:
+    """Steps and blocks for ``n`` items; the last places may stay free."""
+    blocks = max(-(-n // BLOCK_IDS), 1)
+    return -(-n // blocks), blocks
+
+
+def _code(intervals: Callable[[int], tuple[np.ndarray, np.ndarray]], steps: int, blocks: int, bits: int) -> np.ndarray:
+    """Code an interval of ``0 .. 2**bits`` for each step and block; ``intervals`` gives the starts and sizes
+    of a step. It works backwards, so that reading goes forwards (asymmetric numeral systems)."""
+    state, words = np.full(blocks, _LEAST), []
+    for step in range(steps - 1, -1, -1):
+        start, size = intervals(step)
+        size = size.astype(_U)
+        full = np.flatnonzero(state >= size << _U(63 - bits))
+        if len(full):
+            over = state[full]
+            words.append(over.astype("<u4"))
+            state[full] = over >> _WORD
+        whole = state // size
+        state = (whole << _U(bits)) + (state - whole * size) + start
+    return np.concatenate([state.astype("<u8").view("<u4"), *words[::-1]])
+
+
+class _Reader:
+    """Reads what :func:`_code` wrote: look up the place in each block, then take the interval around it."""
+
+    def __init__(self, words: np.ndarray, blocks: int, bits: int) -> None:
+        self.state = words[: 2 * blocks].view("<u8").astype(_U)
+        self.words, self.at = words, 2 * blocks
+        self.bits, self.mask = _U(bits), _U((1 << bits) - 1)
+
+    def places(self) -> np.ndarray:
+        self.place = (self.state & self.mask).view(np.int64)
+        return self.place
+
+    def take(self, start: np.ndarray, size: np.ndarray) -> None:
+        self.state = (self.state >> self.bits) * size + (self.place - start).view(_U)
+        short = np.flatnonzero(self.state < _LEAST)
         if len(short):
-            at = self.at[short].copy()
-            self.words[short, at] = self._shift(short)
-
-    def close(self) -> None:
-        for shift in (32, 0):
-            self.words[np.arange(len(self.at)), self.at] = (self.low >> _U(shift)) & _LOW_WORD
-            self.at += 1
-
-
-class Reader(_Coder):
-    def __init__(self, n: int, words: np.ndarray, at: np.ndarray) -> None:
-        super().__init__(n, words, at)
-        self.code = (words[at].astype(_U) << _U(32)) | words[at + 1]
-        self.at += 2
-
-    def ask(self, rows, total: np.ndarray) -> np.ndarray:
-        """The place within ``total`` that the coded value points at."""
-        self.part = self.range[rows] // total
-        return np.minimum((self.code[rows] - self.low[rows]) // self.part, total - _U(1))
-
-    def take(self, rows, start: np.ndarray, size: np.ndarray) -> None:
-        short = self._narrow(rows, self.low[rows] + start * self.part, size * self.part)
-        if len(short):
-            # Only damaged blocks read on past the last word; their checksum will tell.
-            at = np.minimum(self.at[short], len(self.words) - 1)
-            self._shift(short)
-            self.code[short] = (self.code[short] << _U(32)) | self.words[at]
+            upto = self.at + len(short)
+            self.state[short] = (self.state[short] << _WORD) | self.words[self.at : upto]
+            self.at = upto
 
 
 class _Model:
-    """What each block has seen: successors of one and of two ids, event weights, id counts."""
-
-    def __init__(self, n: int) -> None:
-        self.one = np.zeros(n << _TABLE_BITS, dtype=np.int32)
-        self.two = np.zeros(n << _TABLE_BITS, dtype=np.int32)
-        self.weights = np.tile(np.array([24, 36, 52, 68], dtype=_U), (n * 25, 1))  # as running sums
-        self.last = np.zeros(n, dtype=np.uint32)
-        self.before = np.zeros(n, dtype=np.uint32)
-        self.base = np.arange(n, dtype=np.int64) << _TABLE_BITS
-        self.states = np.arange(n) * 25
-        self.next_count = 32
-
-    def predict(self, n: int) -> None:
-        """Look up both predictions of the first ``n`` blocks and the weights of their state."""
-        last, shift = self.last[:n], np.uint32(32 - _TABLE_BITS)
-        key = last * np.uint32(0x9E3779B1)
-        self.at_one = self.base[:n] + (key >> shift)
-        self.at_two = self.base[:n] + (((key ^ self.before[:n]) * np.uint32(0x85EBCA6B)) >> shift)
-        self.first, self.second = self.one[self.at_one], self.two[self.at_two]
-        # An entry holds its id plus one and, in the two low bits, how often it was right.
-        state = np.where(self.second > 0, (self.second & 3) + 1, 0) * 5 + np.where(self.first > 0, (self.first & 3) + 1, 0)
-        self.state = self.states[:n] + state
-        self.sums = self.weights.take(self.state, axis=0)
-
-    def update(self, n: int, ids: np.ndarray, event: np.ndarray) -> None:
-        own = ids.astype(np.int32) + 1
-        for table, at, entry in ((self.one, self.at_one, self.first), (self.two, self.at_two, self.second)):
-            right, trust = (entry >> 2) == own, entry & 3
-            table[at] = np.where(right, entry + (trust < 3), np.where(trust > 0, entry - 1, own << 2))
-        self.weights[self.state] = self.sums + _GAINS.take(event, axis=0)
-        self.before[:n], self.last[:n] = self.last[:n], ids
-
-    def count(self, seen: np.ndarray) -> None:
-        """Take stock of the ids so far (a row for each block), sorted, with the bounds of equal ids."""
-        self.ranked = np.sort(seen, axis=1, kind="stable")  # a radix sort for 16 bits
-        n, width = self.ranked.shape
-        flat = self.ranked.ravel()
-        new = np.ones(n * width, dtype=bool)
-        new[1:] = flat[1:] != flat[:-1]
-        new[::width] = True
-        opens = np.flatnonzero(new)
-        self.run = np.cumsum(new, dtype=np.int32) - 1
-        self.opens = (opens % width).astype(np.int32)
-        self.sizes = np.diff(np.append(opens, n * width))
-        self.width = width
-        self.next_count = width + max(32, width // 4)
-
-
-def _events(model: _Model, n: int, ids: np.ndarray, known: np.ndarray) -> np.ndarray:
-    own = ids.astype(np.int32) + 1
-    event = np.where(known, 2, 3)
-    event[(model.first >> 2) == own] = 1
-    event[(model.second >> 2) == own] = 0
-    return event
+    """Successors of one and of two ids, and how often each event came in each state of confidence.
+
+    An entry of the tables holds an id and, in the two low bits, how often it was right.
+    """
+
+    def __init__(self, blocks: int) -> None:
+        self.one = np.zeros(1 << _ONE_BITS, dtype=np.uint32)
+        self.two = np.zeros(1 << _TWO_BITS, dtype=np.uint32)
+        self.last = self.before = np.zeros(blocks, dtype=np.uint32)
+        self.counts = np.ones(_STATES * _EVENTS, dtype=np.int64)
+        self.steps = 0
+
+    def predict(self) -> None:
+        """Look up both predictions, and where the weights of their state stand."""
+        if self.steps % _STEADY == 0:
+            self._weigh()
+        self.steps += 1
+        both = (self.last ^ self.before) * np.uint32(0x85EBCA6B)
+        self.at_one = (self.last >> np.uint32(32 - _ONE_BITS)).astype(np.int64)
+        self.at_two = (both >> np.uint32(32 - _TWO_BITS)).astype(np.int64)
+        self.one_entry, self.two_entry = self.one[self.at_one], self.two[self.at_two]
+        self.one_id, self.two_id = self.one_entry >> 2, self.two_entry >> 2
+        agree = (self.one_id == self.two_id).astype(np.uint32)
+        state = (((agree << 2) + (self.two_entry & 3)) << 2) + (self.one_entry & 3)
+        self.state = state.astype(np.int64) * _EVENTS
+
+    def _weigh(self) -> None:
+        """Turn the counts of each state into sizes of at least 1 that fill the range."""
+        counts = self.counts.reshape(_STATES, _EVENTS)
+        room = (1 << _EVENT_BITS) - _EVENTS
+        ends = np.cumsum(counts * room // counts.sum(axis=1, keepdims=True) + 1, axis=1)
+        ends[:, -1] = 1 << _EVENT_BITS
+        self.ends, self.sizes = ends.ravel(), np.diff(ends, axis=1, prepend=0).ravel()
+        self.starts = self.ends - self.sizes
+
+    def update(self, ids: np.ndarray, cell: np.ndarray) -> None:
+        """Learn the ids of this step and their events; a cell is an event in a state."""
+        self.counts += np.bincount(cell, minlength=len(self.counts))
+        new = ids << 2
+        for table, at, entry, right in (
+            (self.one, self.at_one, self.one_entry, self.one_id == ids),
+            (self.two, self.at_two, self.two_entry, self.two_id == ids),
+        ):
+            trust = entry & 3
+            table[at] = np.where(right, entry + (trust < 3), np.where(trust > 0, entry - 1, new))
+        self.before, self.last = self.last >> 7, ids * np.uint32(0x9E3779B1)
+
+
+def _id_bits(n_known: int) -> int:
+    return max(_ID_BITS, n_known.bit_length() + 2)
+
+
+def _code_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code ids by how often each occurs: the words, the distinct ids and their sizes within the range."""
+    if not len(ids):
+        return np.zeros(0, dtype="<u4"), ids, ids
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    bits = _id_bits(len(known))
+    sizes = counts[known] * ((1 << bits) - len(known)) // len(ids) + 1
+    sizes[np.argmax(sizes)] += (1 << bits) - sizes.sum()
+    start, size = np.zeros((2, len(counts)), dtype=np.uint32)
+    start[known], size[known] = np.cumsum(sizes) - sizes, sizes
+    steps, blocks = _shape(len(ids))
+    table = np.full(steps * blocks, known[0], dtype=np.uint32)
+    table[: len(ids)] = ids
+    table = table.reshape(steps, blocks)
+    return _code(lambda step: (start[table[step]], size[table[step]]), steps, blocks, bits), known, sizes
+
+
+def _read_ids(words: np.ndarray, n: int, known: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    steps, blocks = _shape(n)
+    table = np.empty((steps, blocks), dtype=np.uint32)
+    if n:
+        reader = _Reader(words, blocks, _id_bits(len(known)))
+        number = np.repeat(np.arange(len(known), dtype=np.min_scalar_type(len(known))), sizes)
+        starts, widths = np.cumsum(sizes) - sizes, sizes.astype(_U)
+        for row in table:
+            at = number[reader.places()].astype(np.int64)
+            reader.take(starts[at], widths[at])
+            row[:] = known[at]
+    return table.ravel()[:n]
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Code ids below 65,536: a header with the number of ids, then for each block its number of
-    32-bit words and the checksum of its ids, then the words of all blocks."""
-    n_blocks = -(-len(ids) // BLOCK_IDS)
-    table = np.zeros((n_blocks, BLOCK_IDS), dtype=np.uint16)
-    table.ravel()[: len(ids)] = ids
-    rest = len(ids) - (n_blocks - 1) * BLOCK_IDS
-    coder = Writer(n_blocks, np.zeros((n_blocks, BLOCK_IDS * 5 // 4 + 8), dtype=np.uint32), np.zeros(n_blocks, np.int64))
-    model, runs, upto = _Model(n_blocks), None, 0
-    for step in range(min(BLOCK_IDS, len(ids))):
-        n = n_blocks if step < rest else n_blocks - 1
-        if not n:
-            break
-        if step == model.next_count:
-            model.count(table[:, :step])
-            upto = model.next_count
-            runs = _find(model, table[:, step:upto])
-        model.predict(n)
-        own = table[:n, step]
-        found = runs[:n, step - model.width] if runs is not None else np.full(n, -1)
-        event = _events(model, n, own, found >= 0)
-        rows = np.arange(n)
-        sums = model.sums
-        start = np.where(event > 0, sums[rows, event - 1], _U(0))
-        coder.put(slice(0, n), start, sums[rows, event] - start, sums[:, 3])
-        seen = np.flatnonzero(event == 2)
-        if len(seen):
-            run = found[seen]
-            coder.put(seen, model.opens[run].astype(_U), model.sizes[run].astype(_U), _U(model.width))
-        new = np.flatnonzero(event == 3)
-        if len(new):
-            value = own[new].astype(np.int64)
-            coder.put(new, _NEW[value], _NEW[value + 1] - _NEW[value], _NEW[-1])
-        model.update(n, own, event)
-    coder.close()
-    sums = [zlib.crc32(ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4").tobytes()) for k in range(n_blocks)]
-    head = np.concatenate([[len(ids)], coder.at, sums]).astype("<u4")
-    used = np.arange(coder.words.shape[1]) < coder.at[:, None]
-    return head.tobytes() + coder.words[used].astype("<u4").tobytes()
-
-
-def _find(model: _Model, ahead: np.ndarray) -> np.ndarray:
-    """For ids still to come, the run of equal ids in their block's counts, or -1."""
-    n, width = model.ranked.shape
-    keys = (np.arange(n, dtype=np.int64)[:, None] << _ID_BITS) + model.ranked
-    firsts = keys.ravel()[np.flatnonzero(np.diff(model.run, prepend=-1))]
-    wanted = (np.arange(n, dtype=np.int64)[:, None] << _ID_BITS) + ahead
-    at = np.minimum(np.searchsorted(firsts, wanted.ravel()), len(firsts) - 1)
-    return np.where(firsts[at] == wanted.ravel(), at, -1).reshape(wanted.shape)
+    """Code the ids of a vocabulary, with a checksum of what is written and one of the ids."""
+    steps, blocks = _shape(len(ids))
+    table = np.zeros(steps * blocks, dtype=np.uint32)
+    table[: len(ids)] = ids
+    table = np.ascontiguousarray(table.reshape(blocks, steps).T)
+    starts, sizes = np.empty((2, steps, blocks), dtype=np.uint16)
+    missed = np.empty((steps, blocks), dtype=bool)
+    model = _Model(blocks)
+    for step, own in enumerate(table):
+        model.predict()
+        wrong = model.two_id != own
+        missed[step] = wrong & (model.one_id != own)
+        cell = model.state + wrong + missed[step]
+        starts[step], sizes[step] = model.starts[cell], model.sizes[cell]
+        model.update(own, cell)
+    events = _code(lambda step: (starts[step], sizes[step]), steps, blocks, _EVENT_BITS)
+    others = table[missed]
+    words, known, widths = _code_ids(others)
+    # Byte by byte of all numbers, as the high ones are nearly always zero.
+    law = np.concatenate([np.diff(known, prepend=0), widths]).astype("<u4").view(np.uint8).reshape(-1, 4)
+    law = zlib.compress(law.T.tobytes())
+    check = zlib.crc32(ids.astype("<u4").tobytes())
+    head = np.array([len(ids), len(others), len(known), len(law), len(events), check], dtype="<u4")
+    body = b"".join([head.tobytes(), events.tobytes(), words.tobytes(), law])
+    return zlib.crc32(body).to_bytes(4, "little") + body
 
 
 def decompress(raw: bytes) -> np.ndarray:
-    """Ids of :func:`compress`; raises ValueError when a block does not match its checksum."""
-    words = np.frombuffer(raw, dtype="<u4")
-    total = int(words[0])
-    n_blocks = -(-total // BLOCK_IDS)
-    if not n_blocks:
-        return np.zeros(0, dtype=np.uint32)
-    sizes, sums = words[1 : n_blocks + 1].astype(np.int64), words[n_blocks + 1 : 2 * n_blocks + 1]
-    starts = 2 * n_blocks + 1 + np.cumsum(sizes) - sizes
-    table = np.zeros((n_blocks, BLOCK_IDS), dtype=np.uint16)
-    rest = total - (n_blocks - 1) * BLOCK_IDS
-    coder, model = Reader(n_blocks, np.append(words, np.zeros(4, np.uint32)), starts), _Model(n_blocks)
-    counted = False
-    for step in range(min(BLOCK_IDS, total)):
-        n = n_blocks if step < rest else n_blocks - 1
-        if not n:
-            break
-        if step == model.next_count:
-            model.count(table[:, :step])
-            counted = True
-        model.predict(n)
-        rows, weights = np.arange(n), model.sums
-        place = coder.ask(slice(0, n), weights[:, 3])
-        event = (place[:, None] >= weights[:, :3]).sum(axis=1)
-        start = np.where(event > 0, weights[rows, event - 1], _U(0))
-        coder.take(slice(0, n), start, weights[rows, event] - start)
-        own = np.where(event == 0, model.second >> 2, model.first >> 2) - 1
-        seen = np.flatnonzero(event == 2)
-        if len(seen) and counted:
-            place = coder.ask(seen, _U(model.width)).astype(np.int64)
-            run = model.run[seen * model.width + place]
-            coder.take(seen, model.opens[run].astype(_U), model.sizes[run].astype(_U))
-            own[seen] = model.ranked[seen, place]
-        new = np.flatnonzero(event == 3)
-        if len(new):
-            value = np.searchsorted(_NEW, coder.ask(new, _NEW[-1]), "right") - 1
-            coder.take(new, _NEW[value], _NEW[value + 1] - _NEW[value])
-            own[new] = value
-        own = own.astype(np.uint16)
-        table[:n, step] = own
-        model.update(n, own, event)
-    ids = table.ravel()[:total].astype(np.uint32)
-    for k in range(n_blocks):
-        if zlib.crc32(ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4").tobytes()) != sums[k]:
-            raise ValueError(f"block {k} does not match its checksum")
+    """Ids of :func:`compress`; raises ValueError when they do not match their checksum."""
+    body = memoryview(raw)[4:]
+    if zlib.crc32(body) != int.from_bytes(raw[:4], "little"):
+        raise ValueError("coded ids do not match their checksum")
+    n, n_others, n_known, n_law, n_events, check = np.frombuffer(body, "<u4", _HEAD).tolist()
+    law = np.frombuffer(zlib.decompress(body[len(body) - n_law :]), dtype=np.uint8).reshape(4, -1)
+    law = np.ascontiguousarray(law.T).view("<u4").ravel().astype(np.int64)
+    words = np.frombuffer(body[4 * _HEAD : len(body) - n_law], dtype="<u4")
+    others = _read_ids(words[n_events:], n_others, np.cumsum(law[:n_known]), law[n_known:])
+    steps, blocks = _shape(n)
+    table = np.empty((steps, blocks), dtype=np.uint32)
+    reader, model, used = _Reader(words[:n_events], blocks, _EVENT_BITS), _Model(blocks), 0
+    for own in table:
+        model.predict()
+        place = reader.places()
+        wrong = place >= model.ends[model.state]
+        missed = place >= model.ends[model.state + 1]
+        cell = model.state + wrong + missed
+        reader.take(model.starts[cell], model.sizes[cell].view(_U))
+        own[:] = np.where(wrong, model.one_id, model.two_id)
+        upto = used + np.count_nonzero(missed)
+        own[missed] = others[used:upto]
+        used = upto
+        model.update(own, cell)
+    ids = table.T.ravel()[:n]
+    if zlib.crc32(ids.astype("<u4").tobytes()) != check:
+        raise ValueError("ids do not match their checksum")
     return ids

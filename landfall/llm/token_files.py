@@ -69,9 +69,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for k in range(len(batch)):
                 ids, n = decompress(batch["coded"][k].as_py()), batch["lengths"][k].values.to_numpy()
-                own = [pa.array(np.full(len(n), batch[c][k].as_py(), np.int32)) for c in ("part", "segment")]
-                columns = [*own, batch["doc_ids"][k].values, pa.array(np.cumsum(n) - n), binary_array(ids.astype("<u4"), n)]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "segment", "doc_id", "within", "ids"])
+                starts = pa.array(batch["start"][k].as_py() + np.cumsum(n) - n)
+                columns = [batch["doc_ids"][k].values, starts, binary_array(ids.astype("<u4"), n)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     files = spark.read.schema(_SCHEMA).parquet(path)
     earlier = (Window.unboundedPreceding, -1)
@@ -81,11 +81,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(*earlier)), F.lit(0)).alias("first")
     )
     inner = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment").rowsBetween(*earlier))
-    starts = segments.select("part", "segment", F.coalesce(inner, F.lit(0)).alias("inner")).join(parts, "part")
-    docs = files.select("part", "segment", "doc_ids", "lengths", "coded").mapInArrow(
-        run, "part int, segment int, doc_id long, within long, ids binary"
+    starts = segments.select("part", "segment", F.coalesce(inner, F.lit(0)).alias("inner")).join(parts, "part").select(
+        "part", "segment", (F.col("first") + F.col("inner")).alias("start")
     )
-    return docs.join(starts, ["part", "segment"]).select("doc_id", (F.col("first") + F.col("inner") + F.col("within")).alias("start"), "ids")
+    # One short row for some millions of ids: sent to the files, so that neither coded nor decoded ids move.
+    placed = files.join(F.broadcast(starts), ["part", "segment"])
+    return placed.select("start", "doc_ids", "lengths", "coded").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

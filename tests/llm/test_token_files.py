@@ -6,7 +6,7 @@ from landfall.llm.token_coding import BLOCK_IDS, compress, decompress
 from test_packing import ODD, plain_ids
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 100, BLOCK_IDS - 1, BLOCK_IDS, BLOCK_IDS + 1, 3 * BLOCK_IDS + 5])
+@pytest.mark.parametrize("n", [0, 1, 2, 100, 4095, 4096, 4097, 12293, BLOCK_IDS - 1, BLOCK_IDS, BLOCK_IDS + 1, 3 * BLOCK_IDS + 5])
 def test_round_trip_of_any_ids(n):
     draw = np.random.default_rng(n)
     for ids in (draw.integers(0, 1 << 16, n), draw.zipf(1.2, n) % 50_000, np.full(n, 9), np.arange(n) % 7):
@@ -18,6 +18,16 @@ def test_predictions_save_space():
     assert len(compress(np.tile(phrase, 200).astype(np.uint32))) < 1000
 
 
+def test_blocks_learn_from_each_other():
+    phrase = np.random.default_rng(2).integers(0, 50_000, 1000)
+    assert len(compress(np.tile(phrase, 100).astype(np.uint32))) < 10_000
+
+
+def test_ids_of_large_vocabularies():
+    ids = np.random.default_rng(3).integers(0, 250_000, 20_000).astype(np.uint32)
+    assert (decompress(compress(ids)) == ids).all()
+
+
 def test_damage_is_found():
     raw = bytearray(compress(np.arange(20_000, dtype=np.uint32) % 300))
     raw[-40] ^= 1
