@@ -21,7 +21,8 @@ BLOCK_IDS = 1024
 #: Probabilities of events, and of single ids, are multiples of these powers of a half.
 _EVENT_BITS, _ID_BITS = 15, 20
 _ONE_BITS, _TWO_BITS = 16, 20
-_STATES, _EVENTS = 32, 3
+#: A state is how far each of both models is trusted (4 levels), and whether they agree.
+_STATES, _EVENTS = 2 * 4 * 4, 3
 #: Steps for which the weights stay as they are.
 _STEADY = 8
 _U = np.uint64
@@ -122,6 +123,7 @@ class _Model:
             (self.two, self.at_two, self.two_entry, self.two_id == ids),
         ):
             trust = entry & 3
+            # Where several blocks meet at an entry, the last one stays, when coding as when reading.
             table[at] = np.where(right, entry + (trust < 3), np.where(trust > 0, entry - 1, new))
         self.before, self.last = self.last >> 7, ids * np.uint32(0x9E3779B1)
 

@@ -6,7 +6,9 @@ from landfall.llm.token_coding import BLOCK_IDS, compress, decompress
 from test_packing import ODD, plain_ids
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 100, 4095, 4096, 4097, 12293, BLOCK_IDS - 1, BLOCK_IDS, BLOCK_IDS + 1, 3 * BLOCK_IDS + 5])
+@pytest.mark.parametrize(
+    "n", [0, 1, 2, 100, 4095, 4096, 4097, 12293, BLOCK_IDS - 1, BLOCK_IDS, BLOCK_IDS + 1, 3 * BLOCK_IDS + 5]
+)
 def test_round_trip_of_any_ids(n):
     draw = np.random.default_rng(n)
     for ids in (draw.integers(0, 1 << 16, n), draw.zipf(1.2, n) % 50_000, np.full(n, 9), np.arange(n) % 7):
